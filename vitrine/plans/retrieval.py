@@ -82,3 +82,56 @@ def similar_products(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
                        q_id="product_id", i_id="neighbour_id", q_cols=["product_id"],
                        i_cols=["neighbour_id"], tie=[F.col("neighbour_id")])
     return hits.select("product_id", F.col("rank").cast("int"), "neighbour_id", "score")
+
+
+def _train_index(spark: SparkSession, tables_dir: str, nlist: int):
+    from vitrine.operators import index as X
+    queries, train = V.split_sides(split(spark, tables_dir))
+    train = train.checkpoint(eager=True)
+    centroids = X.fit_centroids(spark, train, nlist)
+    indexed = X.assign_cells(spark, train, centroids).checkpoint(eager=True)
+    return queries, indexed, centroids
+
+
+def cluster_vectors(spark: SparkSession, tables_dir: str, nlist: int = 128) -> DataFrame:
+    """Index cells over all products: cell_id, unit centroid, items per cell."""
+    from vitrine.operators import index as X
+    it = items(spark, tables_dir).checkpoint(eager=True)
+    centroids = X.fit_centroids(spark, it, nlist)
+    sizes = X.cell_sizes(X.assign_cells(spark, it, centroids), centroids.shape[0])
+    return X.centroid_table(spark, centroids).join(sizes, "cell_id").select("cell_id", "centroid", "n_items")
+
+
+def build_vector_index(spark: SparkSession, tables_dir: str, nlist: int = 128,
+                       out_dir: str | None = None) -> DataFrame:
+    """Every product with its unit vector and cell. With ``out_dir`` writes a new
+    index version: vectors partitioned by cell, and the centroid table."""
+    from vitrine.operators import index as X
+    it = items(spark, tables_dir).checkpoint(eager=True)
+    centroids = X.fit_centroids(spark, it, nlist)
+    indexed = X.assign_cells(spark, it, centroids).select(
+        "product_idx", "product_id", "brand", F.col("vector").cast("array<float>").alias("vector"),
+        F.col("cell_id").cast("int"))
+    if out_dir:
+        indexed.write.mode("overwrite").partitionBy("cell_id").parquet(f"{out_dir}/vectors")
+        X.centroid_table(spark, centroids).write.mode("overwrite").parquet(f"{out_dir}/centroids")
+        return spark.read.parquet(f"{out_dir}/vectors").select(*indexed.columns)
+    return indexed
+
+
+def approx_neighbours(spark: SparkSession, tables_dir: str, k: int = 50, nprobe: int = 16,
+                      nlist: int = 128) -> DataFrame:
+    """Top ``k`` train items per query from its ``nprobe`` closest cells."""
+    from vitrine.operators import index as X
+    queries, indexed, centroids = _train_index(spark, tables_dir, nlist)
+    hits = X.approx_neighbours(spark, queries, indexed, centroids, k, nprobe)
+    return hits.select("query_index", F.col("rank").cast("int"), "train_index", "product_id",
+                       "brand", "score")
+
+
+def index_recall(spark: SparkSession, tables_dir: str, k: int = 50, nlist: int = 128) -> DataFrame:
+    """Share of the exact top ``k`` the index finds, per nprobe."""
+    from vitrine.operators import index as X
+    queries, indexed, centroids = _train_index(spark, tables_dir, nlist)
+    exact = V.exact_neighbours(queries, indexed, k)
+    return X.index_recall(spark, queries, indexed, centroids, exact, k)

@@ -62,8 +62,8 @@ def recommendation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_recommendations(spark: SparkSession, tables_dir: str, size_ms: int = BACKFILL_WINDOW_MS,
                              k: int = R.DEFAULT_K) -> DataFrame:
     """Long form: per user window of ``size_ms``, the best ``k`` unseen products."""
-    ranked = R.ranked_window_recommendations(window_counts(spark, tables_dir, size_ms),
-                                             vectors(spark, tables_dir), k)
+    counts = window_counts(spark, tables_dir, size_ms).checkpoint(eager=True)
+    ranked = R.ranked_window_recommendations(counts, vectors(spark, tables_dir), k)
     return ranked.select("user_id", "window_start", "rank", "product_id", "score")
 
 
