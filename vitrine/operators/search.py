@@ -43,10 +43,31 @@ def _stack(values: pd.Series) -> np.ndarray:
     return np.vstack(arrays)
 
 
-def _block_scorer(k: int, q_cols: Sequence[str], i_cols: Sequence[str], extra_col: str | None):
+_NUMPY_TYPES = {T.LongType: "int64", T.IntegerType: "int32", T.DoubleType: "float64",
+                T.FloatType: "float32", T.ShortType: "int16"}
+
+
+def _conform(pdf: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
+    """Plain NumPy / object columns in schema order, as Arrow conversion expects."""
+    out = {}
+    for f in schema.fields:
+        col = pdf[f.name] if f.name in pdf else pd.Series([None] * len(pdf))
+        kind = _NUMPY_TYPES.get(type(f.dataType))
+        if kind and not col.isna().any():
+            out[f.name] = np.asarray(col, dtype=kind)
+        else:
+            out[f.name] = np.asarray(col.astype(object), dtype=object)
+    return pd.DataFrame(out)
+
+
+def _block_scorer(k: int, q_cols: Sequence[str], i_cols: Sequence[str], extra_col: str | None,
+                  schema: T.StructType):
     """Per co-group: top ``k`` (+ extra) items per query, ties kept."""
 
     def score(q: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        return _conform(_score(q, items), schema)
+
+    def _score(q: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         out_cols = [*q_cols, *i_cols, "score"]
         if len(q) == 0 or len(items) == 0:
             return pd.DataFrame({c: [] for c in out_cols})
@@ -102,7 +123,7 @@ def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, *, block_key: Se
     it = items.select(*isel, F.col(i_vec).alias("_ivec"))
     out_schema = T.StructType([*_fields(queries, q_cols), *_fields(items, i_cols),
                                T.StructField("score", T.DoubleType(), True)])
-    fn = _block_scorer(k, list(q_cols), list(i_cols), extra_col)
+    fn = _block_scorer(k, list(q_cols), list(i_cols), extra_col, out_schema)
     return (q.groupBy(*block_key).cogroup(it.groupBy(*block_key))
             .applyInPandas(fn, schema=out_schema))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import evaluation as V
 from vitrine.operators.search import exact_top_k
 from vitrine.operators.vectors import normalize_vectors as normalize
+from vitrine.plans.catalog import serving_catalog
 from vitrine.sources.tables import read_table
 
 
@@ -135,3 +136,65 @@ def index_recall(spark: SparkSession, tables_dir: str, k: int = 50, nlist: int =
     queries, indexed, centroids = _train_index(spark, tables_dir, nlist)
     exact = V.exact_neighbours(queries, indexed, k)
     return X.index_recall(spark, queries, indexed, centroids, exact, k)
+
+
+def catalog_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog products with non-empty descriptive text."""
+    from vitrine.operators.catalog import drop_empty_text, product_text
+    from vitrine.plans.catalog import serving_catalog
+    return drop_empty_text(product_text(serving_catalog(spark, tables_dir)))
+
+
+def embed_text(spark: SparkSession, tables_dir: str, encoder_factory=None) -> DataFrame:
+    """Product text embedded into 384-dimension unit vectors."""
+    from vitrine.operators.embedding import embed_text as embed
+    texts = catalog_texts(spark, tables_dir).select("train_id", "asin", "text_content")
+    return embed(texts, "text_content", "vector", encoder_factory).select(
+        "train_id", "asin", "text_content", "vector")
+
+
+def search_by_text(spark: SparkSession, tables_dir: str, k: int = 10, nprobe: int = 16,
+                   nlist: int = 128) -> DataFrame:
+    """Free-text search: every catalog title as a query against an index of
+    the embedded text of the products stored in the vector collection."""
+    from vitrine.operators import embedding as M
+    from vitrine.operators import index as X
+    texts = catalog_texts(spark, tables_dir)
+    model = M.fit_hashing_encoder(texts)
+    stored = vectors(spark, tables_dir).groupBy("product_id").agg(F.min_by("brand", "product_idx").alias("brand"))
+    docs = texts.select("train_id", "asin", "text_content").join(
+        stored, F.col("asin") == F.col("product_id")).select(
+        F.col("train_id").alias("doc_id"), "product_id", "brand", "text_content")
+    index_items = M.encode_with(model, docs).checkpoint(eager=True)
+    centroids = X.fit_centroids(spark, index_items, nlist)
+    indexed = X.assign_cells(spark, index_items, centroids)
+    queries = serving_catalog(spark, tables_dir).filter(F.col("title").isNotNull()).select(
+        F.col("train_id").alias("query_id"), F.col("title").alias("text_content"))
+    q = M.encode_with(model, queries)
+    hits = X.approx_neighbours(spark, q, indexed, centroids, k, nprobe, q_id="query_id", i_id="doc_id",
+                               i_cols=("doc_id", "product_id", "brand"))
+    return hits.join(queries.withColumnRenamed("text_content", "query_text"), "query_id") \
+        .select("query_id", "query_text", F.col("rank").cast("int"), "product_id", "brand", "score")
+
+
+def evaluate_retrieval(spark: SparkSession, tables_dir: str, nlist: int = 128, nprobe: int = 16,
+                       encoder_factory=None, out_path: str | None = None) -> DataFrame:
+    """Offline run: embed product text, split, exact truth, IVF index, search, metrics."""
+    from vitrine.operators import index as X
+    from vitrine.operators.embedding import embed_text as embed
+    texts = catalog_texts(spark, tables_dir).select(
+        F.col("train_id").alias("product_idx"), F.col("asin").alias("product_id"),
+        F.lit("").alias("brand"), "text_content")
+    emb = embed(texts, "text_content", "vector", encoder_factory).drop("text_content") \
+        .checkpoint(eager=True)
+    sp = V.split_train_test(emb).checkpoint(eager=True)
+    queries, train = V.split_sides(sp)
+    truth = V.ground_truth(V.exact_neighbours(queries, train, V.GROUND_TRUTH_DEPTH)).checkpoint(eager=True)
+    centroids = X.fit_centroids(spark, train, nlist)
+    indexed = X.assign_cells(spark, train, centroids).checkpoint(eager=True)
+    hits = X.approx_neighbours(spark, queries, indexed, centroids, V.GROUND_TRUTH_DEPTH, nprobe) \
+        .select("query_index", F.col("rank").cast("int"), "train_index", "score").checkpoint(eager=True)
+    report = V.evaluation_report(queries.select("query_index"), hits, truth, train.count())
+    if out_path:
+        report.write.mode("overwrite").parquet(out_path)
+    return report
