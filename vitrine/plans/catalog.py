@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import catalog as C
+from vitrine.plans.sql_fragments import CATALOG_CTE, image_list_sql, sql_text, strip_sql
 from vitrine.sources.tables import read_table
 
 
@@ -113,3 +114,99 @@ def orphan_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     asins = serving_catalog(spark, tables_dir).select(F.col("asin").alias("product_id"))
     return read_table(spark, tables_dir, "product_vectors").select("product_idx", "product_id") \
         .join(asins, "product_id", "left_anti").select("product_idx", "product_id")
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named like the tables.
+
+SPLIT_SCRAPE_JUNK_SQL = f"""
+SELECT line_no, asin, coalesce(contains(title, {sql_text(C.JUNK_MARKER)}), false) AS is_junk
+FROM product_meta"""
+
+DEDUP_TITLES_SQL = f"WITH {CATALOG_CTE} SELECT line_no, asin, title FROM catalog_kept"
+
+DUPLICATE_TITLES_SQL = """
+SELECT title, count(*) AS n_rows FROM product_meta WHERE title IS NOT NULL
+GROUP BY title HAVING count(*) > 1 ORDER BY n_rows DESC, title"""
+
+CLEANING_REPORT_SQL = f"""
+WITH {CATALOG_CTE}
+SELECT (SELECT count(*) FROM product_meta) AS raw_rows,
+       (SELECT count(*) FROM product_meta WHERE contains(title, {sql_text(C.JUNK_MARKER)})) AS junk_rows,
+       (SELECT count(*) FROM catalog_clean) AS after_filter_rows,
+       (SELECT count(*) FROM catalog_kept) AS final_rows,
+       (SELECT count(*) FROM (SELECT title FROM product_meta WHERE title IS NOT NULL
+                              GROUP BY title HAVING count(*) > 1)) AS duplicated_titles"""
+
+NORMALIZE_IMAGE_URLS_SQL = f"""
+SELECT line_no, {image_list_sql('image_url_high_res')} AS image_url FROM product_meta"""
+
+
+def _part(c: str) -> str:
+    s = strip_sql(c)
+    return f"CASE WHEN {s} = '' OR {s} = 'nan' THEN NULL ELSE {s} END"
+
+
+PRODUCT_TEXT_SQL = f"""
+WITH {CATALOG_CTE}
+SELECT train_id, asin, concat_ws(' ', {_part('title')}, {_part('description')}, {_part('brand')}) AS text_content
+FROM catalog"""
+
+DROP_EMPTY_TEXT_SQL = f"SELECT * FROM ({PRODUCT_TEXT_SQL}) WHERE length(text_content) > 0"
+
+TITLE_EXISTS_SQL = f"""
+WITH {CATALOG_CTE}
+SELECT change_id, title,
+       coalesce(title IN (SELECT title FROM catalog WHERE title IS NOT NULL), false) AS "exists"
+FROM (SELECT DISTINCT change_id, title FROM catalog_changes WHERE op = 'upsert')"""
+
+PRODUCT_CARDS_SQL = f"""
+WITH {CATALOG_CTE}
+SELECT train_id, asin, title,
+       coalesce(image_url[1], {sql_text(C.DEFAULT_PLACEHOLDER_IMAGE)}) AS image,
+       coalesce(nullif(brand, ''), {sql_text(C.DEFAULT_BRAND_LABEL)}) AS brand_label,
+       coalesce(nullif(description, ''), {sql_text(C.DEFAULT_DESCRIPTION_LABEL)}) AS description_label
+FROM catalog"""
+
+PREPARE_CATALOG_SQL = f"WITH {CATALOG_CTE} SELECT * FROM catalog"
+
+
+def _null_token(c: str) -> str:
+    from vitrine.sources.files import NULL_TOKENS
+    tokens = ", ".join(sql_text(t) for t in NULL_TOKENS)
+    return f"CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {c} END"
+
+
+CATALOG_CSV_ROUND_TRIP_SQL = f"""
+WITH {CATALOG_CTE}
+SELECT train_id, {_null_token('asin')} AS asin, {_null_token('title')} AS title,
+       {_null_token('description')} AS description, {_null_token('brand')} AS brand,
+       to_json(image_url)::VARCHAR AS image_url
+FROM catalog"""
+
+APPLY_CATALOG_CHANGES_SQL = f"""
+WITH {CATALOG_CTE},
+changes AS (SELECT DISTINCT * FROM catalog_changes),
+valid AS (
+  SELECT * FROM changes
+  WHERE NOT (op = 'upsert' AND (title IS NULL OR {strip_sql('title')} = ''))
+),
+win AS (
+  SELECT * FROM valid
+  QUALIFY row_number() OVER (PARTITION BY asin ORDER BY changed_at DESC, change_id DESC) = 1
+)
+SELECT train_id, asin, title, description, brand, image_url FROM catalog
+WHERE asin NOT IN (SELECT asin FROM win)
+UNION ALL
+SELECT (SELECT min(c.train_id) FROM catalog c WHERE c.asin = w.asin) AS train_id, asin, title,
+       description, brand, coalesce(image_url, []::VARCHAR[]) AS image_url
+FROM win w WHERE op = 'upsert'"""
+
+PRODUCTS_WITHOUT_VECTORS_SQL = f"""
+WITH {CATALOG_CTE}
+SELECT train_id, asin, title FROM catalog
+WHERE asin NOT IN (SELECT product_id FROM product_vectors)"""
+
+ORPHAN_VECTORS_SQL = f"""
+WITH {CATALOG_CTE}
+SELECT product_idx, product_id FROM product_vectors
+WHERE product_id NOT IN (SELECT asin FROM catalog)"""

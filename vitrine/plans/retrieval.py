@@ -9,6 +9,7 @@ from vitrine.operators import evaluation as V
 from vitrine.operators.search import exact_top_k
 from vitrine.operators.vectors import normalize_vectors as normalize
 from vitrine.plans.catalog import serving_catalog
+from vitrine.plans.sql_fragments import ITEMS_CTE, split_cte
 from vitrine.sources.tables import read_table
 
 
@@ -198,3 +199,59 @@ def evaluate_retrieval(spark: SparkSession, tables_dir: str, nlist: int = 128, n
     if out_path:
         report.write.mode("overwrite").parquet(out_path)
     return report
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named like the tables.
+_EXACT_CTE = f"""
+{ITEMS_CTE}, {split_cte()},
+exact AS (
+  SELECT * FROM (
+    SELECT q.query_index, tr.train_index, tr.product_id,
+           round(list_inner_product(q.vector, tr.vector), 6) AS score,
+           row_number() OVER (PARTITION BY q.query_index
+                              ORDER BY round(list_inner_product(q.vector, tr.vector), 6) DESC,
+                                       tr.train_index) AS rank
+    FROM q, tr)
+  WHERE rank <= 50
+)"""
+
+NORMALIZE_VECTORS_SQL = """
+SELECT product_idx, product_id, nrm AS norm,
+       CASE WHEN nrm > 1e-9 THEN list_transform(v, lambda x: x / nrm) ELSE v END AS vector
+FROM (SELECT *, vector::DOUBLE[] AS v, sqrt(list_sum(list_transform(vector::DOUBLE[], lambda x: x * x))) AS nrm
+      FROM product_vectors)"""
+
+SPLIT_TRAIN_TEST_SQL = f"WITH {ITEMS_CTE}, {split_cte()} SELECT product_idx, product_id, split, idx FROM split"
+
+EXACT_NEIGHBOURS_SQL = f"""
+WITH {_EXACT_CTE}
+SELECT query_index, rank::INTEGER AS rank, train_index, product_id, score FROM exact"""
+
+GROUND_TRUTH_SQL = f"""
+WITH {_EXACT_CTE}
+SELECT query_index, list(train_index ORDER BY rank) AS ground_truth_ids, count(*)::INTEGER AS n_gt_items
+FROM exact GROUP BY query_index HAVING count(*) >= 2"""
+
+GROUND_TRUTH_STATS_SQL = f"""
+WITH {_EXACT_CTE},
+per_q AS (SELECT query_index, count(*) AS n, avg(score) AS m FROM exact GROUP BY query_index)
+SELECT count(*) FILTER (WHERE n >= 2) AS n_valid_queries,
+       coalesce(avg(n) FILTER (WHERE n >= 2), 0.0)::DOUBLE AS mean_gt_items,
+       coalesce(avg(m), 0.0)::DOUBLE AS mean_similarity
+FROM per_q"""
+
+BUILD_EVAL_DATASET_SQL = f"""
+WITH {ITEMS_CTE}, {split_cte()}
+SELECT count(*) AS n_products, count(*) FILTER (WHERE split = 'train') AS n_train,
+       count(*) FILTER (WHERE split = 'query') AS n_queries, max(len(vector))::INTEGER AS dim,
+       '{V.MODEL_NAME}' AS model
+FROM split"""
+
+SIMILAR_PRODUCTS_SQL = f"""
+WITH {ITEMS_CTE}
+SELECT product_id, rank::INTEGER AS rank, neighbour_id, score FROM (
+  SELECT a.product_id, b.product_id AS neighbour_id, round(list_inner_product(a.vector, b.vector), 6) AS score,
+         row_number() OVER (PARTITION BY a.product_id
+                            ORDER BY round(list_inner_product(a.vector, b.vector), 6) DESC, b.product_id) AS rank
+  FROM items a, items b)
+WHERE rank <= 10"""

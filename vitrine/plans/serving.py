@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import browse as B
 from vitrine.operators import store as S
 from vitrine.plans.catalog import serving_catalog
+from vitrine.plans.sql_fragments import CATALOG_CTE
 from vitrine.sources.tables import read_table
 
 
@@ -88,3 +89,169 @@ def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def serve_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.serve_recommendations(requests(spark, tables_dir), writes(spark, tables_dir),
                                    serving_catalog(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named like the tables.
+_TTL = S.TTL_MS
+_AS_OF_MS = S.epoch_ms(S.DEFAULT_AS_OF)
+
+PRODUCTS_BY_BRAND_SQL = f"""
+WITH {CATALOG_CTE}
+SELECT r.request_id, c.train_id, c.asin FROM api_requests r JOIN catalog c ON c.brand = r.arg
+WHERE r.endpoint = 'brand' AND r.arg IS NOT NULL"""
+
+SEARCH_PRODUCTS_SQL = f"""
+WITH {CATALOG_CTE}
+SELECT r.request_id, c.train_id, c.asin FROM api_requests r JOIN catalog c
+  ON coalesce(c.title LIKE '%' || r.arg || '%', false)
+  OR coalesce(c.description LIKE '%' || r.arg || '%', false)
+WHERE r.endpoint = 'search' AND r.arg IS NOT NULL"""
+
+PAGE_PRODUCTS_SQL = f"""
+WITH {CATALOG_CTE},
+totals AS (SELECT count(*) AS n, ((count(*) + 9) // 10)::INTEGER AS pages FROM catalog),
+req AS (
+  SELECT request_id, TRY_CAST(arg AS BIGINT) AS p FROM api_requests
+  WHERE endpoint = 'page' AND regexp_full_match(arg, '-?[0-9]+')
+)
+SELECT r.request_id, (c.train_id - r.p * 10)::INTEGER AS position, c.train_id, c.asin,
+       t.n AS total_elements, t.pages AS total_pages
+FROM req r, totals t JOIN catalog c ON TRUE
+WHERE r.p >= 0 AND r.p < t.pages AND c.train_id >= r.p * 10 AND c.train_id < r.p * 10 + 10"""
+
+LOOKUP_PRODUCTS_SQL = f"""
+WITH {CATALOG_CTE}
+SELECT r.request_id, r.arg AS asin, c.asin IS NOT NULL AS found, c.title, c.description, c.brand, c.image_url
+FROM api_requests r LEFT JOIN catalog_asin c ON c.asin = r.arg
+WHERE r.endpoint = 'product'"""
+
+SAMPLE_PRODUCTS_SQL = f"""
+WITH {CATALOG_CTE}
+SELECT (row_number() OVER (ORDER BY md5('42:' || asin), train_id) - 1)::INTEGER AS position, train_id, asin
+FROM catalog ORDER BY md5('42:' || asin), train_id LIMIT 10"""
+
+_RECS_CTE = """
+writes_ne AS (SELECT DISTINCT * FROM rec_writes WHERE len(recommendations) > 0),
+entries AS (
+  SELECT user_id, window_start, window_end, e.product_id AS product_id, max(e.score::DOUBLE) AS score
+  FROM (SELECT user_id, window_start, window_end, unnest(recommendations) AS e FROM writes_ne)
+  GROUP BY ALL
+),
+ranked_all AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, window_start, window_end
+                               ORDER BY score DESC, product_id) AS rank
+  FROM entries
+)"""
+
+
+def _live_cte(as_of_ms: int) -> str:
+    return f"""
+live AS (
+  SELECT user_id, window_end FROM (
+    SELECT user_id, max(window_end) AS window_end FROM writes_ne
+    WHERE window_end <= {as_of_ms} GROUP BY user_id)
+  WHERE {as_of_ms} < window_end + {_TTL}
+)"""
+
+
+STORE_RECOMMENDATIONS_SQL = f"""
+WITH {_RECS_CTE},
+latest AS (SELECT user_id, max(window_end) AS window_end FROM writes_ne GROUP BY user_id)
+SELECT l.user_id, make_timestamp(l.window_end * 1000) AS written_at,
+       make_timestamp((l.window_end + {_TTL}) * 1000) AS expires_at,
+       list({{'product_id': r.product_id, 'score': r.score}} ORDER BY r.rank) AS recommendations
+FROM latest l JOIN ranked_all r ON r.user_id = l.user_id AND r.window_end = l.window_end
+GROUP BY l.user_id, l.window_end"""
+
+LIVE_RECOMMENDATIONS_SQL = f"""
+WITH {_RECS_CTE}, {_live_cte(_AS_OF_MS)}
+SELECT l.user_id, make_timestamp(l.window_end * 1000) AS written_at,
+       make_timestamp((l.window_end + {_TTL}) * 1000) AS expires_at,
+       count(DISTINCT r.product_id)::INTEGER AS n_recs
+FROM live l JOIN ranked_all r ON r.user_id = l.user_id AND r.window_end = l.window_end
+GROUP BY l.user_id, l.window_end"""
+
+RANKED_RECOMMENDATIONS_SQL = f"""
+WITH {_RECS_CTE}, {_live_cte(_AS_OF_MS)}
+SELECT r.user_id, r.rank::INTEGER AS rank, r.product_id, r.score
+FROM live l JOIN ranked_all r ON r.user_id = l.user_id AND r.window_end = l.window_end"""
+
+HYDRATE_RECOMMENDATIONS_SQL = f"""
+WITH {CATALOG_CTE}, {_RECS_CTE}, {_live_cte(_AS_OF_MS)}
+SELECT r.user_id, r.rank::INTEGER AS rank, c.asin, r.score, c.title, c.description, c.brand, c.image_url
+FROM live l JOIN ranked_all r ON r.user_id = l.user_id AND r.window_end = l.window_end
+JOIN catalog_asin c ON c.asin = r.product_id"""
+
+_FALLBACK_CTE = """
+shuffled AS (
+  SELECT row_number() OVER (ORDER BY md5('42:' || asin), train_id) - 1 AS position, asin FROM catalog
+),
+n_cat AS (SELECT count(*) AS n FROM catalog)"""
+
+
+def _fallback_for(users: str) -> str:
+    """Ten consecutive shuffled slots from an MD5 offset, for each user in ``users``."""
+    return f"""
+SELECT u.user_id, (j + 1)::INTEGER AS rank, s.asin AS product_id
+FROM {users} u, n_cat, range(0, 10) AS g(j)
+JOIN shuffled s ON s.position = ((('0x' || substr(md5(u.user_id), 1, 8))::UBIGINT % n_cat.n) + j) % n_cat.n
+WHERE j < least(10, n_cat.n)"""
+
+
+WITH_COLD_START_SQL = f"""
+WITH {CATALOG_CTE}, {_RECS_CTE}, {_live_cte(_AS_OF_MS)}, {_FALLBACK_CTE},
+users AS (SELECT DISTINCT id::VARCHAR AS user_id FROM app_users),
+cold AS (SELECT user_id FROM users WHERE user_id NOT IN (SELECT user_id FROM live))
+SELECT r.user_id, r.rank::INTEGER AS rank, r.product_id, r.score, 'stored' AS origin
+FROM live l JOIN ranked_all r ON r.user_id = l.user_id AND r.window_end = l.window_end
+WHERE l.user_id IN (SELECT user_id FROM users)
+UNION ALL
+SELECT user_id, rank, product_id, NULL::DOUBLE AS score, 'fallback' AS origin
+FROM ({_fallback_for('cold')})"""
+
+_REQUEST_LIVE_CTE = f"""
+req AS (
+  SELECT request_id, user_id AS account_id, user_id::VARCHAR AS user_id, requested_at,
+         epoch_ms(requested_at) AS t
+  FROM api_requests WHERE endpoint = 'recommendations' AND user_id IS NOT NULL
+),
+req_live AS (
+  SELECT r.*, (SELECT max(w.window_end) FROM writes_ne w
+               WHERE w.user_id = r.user_id AND w.window_end <= r.t AND w.window_end > r.t - {_TTL})
+         AS live_end
+  FROM req r
+)"""
+
+FALLBACK_RATE_DAILY_SQL = f"""
+WITH {_RECS_CTE}, {_REQUEST_LIVE_CTE}
+SELECT CAST(requested_at AS DATE) AS day, count(*) AS requests,
+       count(live_end) AS stored, count(*) - count(live_end) AS fallback,
+       (count(*) - count(live_end)) / count(*) AS fallback_share
+FROM req_live GROUP BY 1"""
+
+RECOMMENDATION_COVERAGE_SQL = f"""
+WITH {CATALOG_CTE}, {_RECS_CTE},
+per_product AS (SELECT product_id, count(*) AS n, min(rank) AS best FROM ranked_all GROUP BY product_id)
+SELECT a.asin, coalesce(p.n, 0) AS times_recommended, p.best::INTEGER AS best_rank
+FROM (SELECT DISTINCT asin FROM catalog) a LEFT JOIN per_product p ON p.product_id = a.asin"""
+
+SERVE_RECOMMENDATIONS_SQL = f"""
+WITH {CATALOG_CTE}, {_RECS_CTE}, {_REQUEST_LIVE_CTE}, {_FALLBACK_CTE},
+lists AS (
+  SELECT * FROM ranked_all
+  QUALIFY dense_rank() OVER (PARTITION BY user_id, window_end ORDER BY window_start) = 1
+),
+stored AS (
+  SELECT q.request_id, q.account_id, l.rank, 'stored' AS origin, l.product_id
+  FROM req_live q JOIN lists l ON l.user_id = q.user_id AND l.window_end = q.live_end
+),
+cold_users AS (SELECT DISTINCT user_id FROM req_live WHERE live_end IS NULL),
+fb AS ({_fallback_for('cold_users')}),
+fallback AS (
+  SELECT q.request_id, q.account_id, f.rank, 'fallback' AS origin, f.product_id
+  FROM req_live q JOIN fb f ON f.user_id = q.user_id WHERE q.live_end IS NULL
+)
+SELECT s.request_id, s.account_id AS user_id, s.rank::INTEGER AS rank, s.origin, c.asin, c.title,
+       c.description, c.brand, c.image_url
+FROM (SELECT * FROM stored UNION ALL SELECT * FROM fallback) s
+JOIN catalog_asin c ON c.asin = s.product_id"""

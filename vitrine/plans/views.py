@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import events as E
 from vitrine.operators import recommend as R
 from vitrine.operators.vectors import attach_vectors as attach, taste_vectors as taste
+from vitrine.plans.sql_fragments import DECODE_CTE, ITEMS_CTE, windows_cte
 from vitrine.sources.tables import read_table
 
 BACKFILL_WINDOW_MS = 7 * 24 * 3600 * 1000
@@ -87,3 +88,111 @@ def publish_view_events(spark: SparkSession, tables_dir: str, out_dir: str | Non
     if out_dir:
         msgs.write.mode("append").parquet(out_dir)
     return msgs
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named like the tables.
+def _recs_sql(size_ms: int, k: int = R.DEFAULT_K) -> str:
+    """Windows, taste vectors and the k best unseen products, long form."""
+    return f"""
+{DECODE_CTE}, {windows_cte(size_ms)}, {ITEMS_CTE},
+attached AS (
+  SELECT w.*, i.vector AS v FROM wcounts w JOIN items i USING (product_id)
+),
+dims AS (
+  SELECT user_id, window_start, window_end, i, sum(view_count * v[i]) / sum(view_count) AS x
+  FROM (SELECT *, generate_subscripts(v, 1) AS i FROM attached) GROUP BY ALL
+),
+taste_raw AS (
+  SELECT user_id, window_start, window_end, list(x ORDER BY i) AS tv FROM dims GROUP BY ALL
+),
+taste AS (
+  SELECT user_id, window_start, window_end,
+         CASE WHEN nrm > 1e-9 THEN list_transform(tv, lambda x: x / nrm) ELSE tv END AS taste
+  FROM (SELECT *, sqrt(list_sum(list_transform(tv, lambda x: x * x))) AS nrm FROM taste_raw)
+),
+scored AS (
+  SELECT t.user_id, t.window_start, t.window_end, i.product_id,
+         round(list_inner_product(t.taste, i.vector), 6) AS score
+  FROM taste t, items i
+  WHERE NOT EXISTS (SELECT 1 FROM wcounts w WHERE w.user_id = t.user_id
+                    AND w.window_start = t.window_start AND w.product_id = i.product_id)
+),
+recs AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id, window_start
+                                              ORDER BY score DESC, product_id) AS rank FROM scored)
+  WHERE rank <= {k}
+)"""
+
+
+DECODE_VIEW_EVENTS_SQL = f"""
+WITH {DECODE_CTE}
+SELECT d.msg_offset, d.reason IS NULL AS accepted, v.user_id, v.product_id,
+       make_timestamp(v.t * 1000) AS ts, d.reason
+FROM decoded d LEFT JOIN views v USING (msg_offset)"""
+
+ANCHORED_WINDOWS_SQL = f"""
+WITH {DECODE_CTE}, {windows_cte(E.DEFAULT_WINDOW_MS)}
+SELECT msg_offset, user_id, product_id, t, window_start, window_start + {E.DEFAULT_WINDOW_MS} AS window_end
+FROM anchored"""
+
+VIEW_PROFILES_SQL = f"""
+WITH {DECODE_CTE}, {windows_cte(E.DEFAULT_WINDOW_MS)}
+SELECT user_id, window_start, window_end,
+       map_from_entries(list({{'k': product_id, 'v': view_count}})) AS viewed_products,
+       sum(view_count)::BIGINT AS n_views
+FROM wcounts GROUP BY ALL"""
+
+ATTACH_VECTORS_SQL = f"""
+WITH {DECODE_CTE}, {windows_cte(E.DEFAULT_WINDOW_MS)},
+first_vec AS (
+  SELECT * FROM product_vectors
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY product_idx) = 1
+)
+SELECT w.user_id, w.window_start, w.product_id, w.view_count, f.vector
+FROM wcounts w JOIN first_vec f USING (product_id)"""
+
+TASTE_VECTORS_SQL = f"""
+WITH {_recs_sql(E.DEFAULT_WINDOW_MS)},
+weights AS (SELECT user_id, window_start, sum(view_count)::BIGINT AS n_weighted FROM attached GROUP BY ALL)
+SELECT t.user_id, t.window_start, t.window_end, t.taste, w.n_weighted
+FROM taste t JOIN weights w USING (user_id, window_start)"""
+
+RECOMMEND_FOR_PROFILES_SQL = f"""
+WITH {_recs_sql(E.DEFAULT_WINDOW_MS)},
+lists AS (
+  SELECT user_id, window_start,
+         list({{'product_id': product_id, 'score': score}} ORDER BY rank) AS recommendations
+  FROM recs GROUP BY ALL
+)
+SELECT w.user_id, w.window_start, w.window_end,
+       coalesce(l.recommendations, []::STRUCT(product_id VARCHAR, score DOUBLE)[]) AS recommendations
+FROM (SELECT DISTINCT user_id, window_start, window_end FROM wcounts) w
+LEFT JOIN lists l USING (user_id, window_start)"""
+
+RECOMMENDATION_COUNTS_SQL = f"""
+SELECT user_id, window_start, window_end, len(recommendations)::INTEGER AS n_recs
+FROM ({RECOMMEND_FOR_PROFILES_SQL})"""
+
+BACKFILL_RECOMMENDATIONS_SQL = f"""
+WITH {_recs_sql(BACKFILL_WINDOW_MS)}
+SELECT user_id, window_start, rank::INTEGER AS rank, product_id, score FROM recs"""
+
+TRENDING_PRODUCTS_SQL = f"""
+WITH {DECODE_CTE}
+SELECT row_number() OVER (ORDER BY view_count DESC, product_id)::INTEGER AS rank, *
+FROM (SELECT product_id, count(*) AS view_count, count(DISTINCT user_id) AS unique_users
+      FROM views GROUP BY product_id)
+ORDER BY view_count DESC, product_id LIMIT 10"""
+
+PUBLISH_VIEW_EVENTS_SQL = """
+SELECT request_id, arg AS msg_key,
+       '{"userId":' || CASE WHEN user_id IS NULL THEN 'null' ELSE to_json(user_id::VARCHAR)::VARCHAR END
+       || ',"productId":' || coalesce(to_json(arg)::VARCHAR, 'null')
+       || ',"timestamp":' || epoch_ms(requested_at)::VARCHAR || '}' AS msg_value
+FROM api_requests WHERE endpoint = 'product'"""
+
+INGEST_VIEW_STREAM_SQL = f"""
+WITH {DECODE_CTE}
+SELECT msg_offset, user_id, product_id, make_timestamp(t * 1000) AS ts FROM views"""
+
+STREAM_VIEW_PROFILES_SQL = VIEW_PROFILES_SQL
