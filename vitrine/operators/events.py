@@ -11,38 +11,56 @@ EVENT_KEYS = ("userId", "productId", "timestamp")
 DEFAULT_WINDOW_MS = 60_000
 
 
+# Variant shapes of a valid view: exactly these keys, user as text or JSON null.
+VALID_SHAPES = ("OBJECT<productId: STRING, timestamp: BIGINT, userId: STRING>",
+                "OBJECT<productId: STRING, timestamp: BIGINT, userId: VOID>")
+EVENT_SCHEMA = "userId STRING, productId STRING, timestamp BIGINT"
+
+
 def _type_of(var: F.Column, key: str) -> F.Column:
     """JSON type of one field: STRING, BIGINT, VOID (JSON null), ... or null if absent."""
     return F.schema_of_variant(F.try_variant_get(var, f"$.{key}", "variant"))
 
 
+def _rejection_reason(value: F.Column) -> F.Column:
+    """Why a message is not a valid view: malformed, missing_field or unknown_field."""
+    var = F.try_parse_json(value)
+    u_t, p_t, t_t = (_type_of(var, k) for k in EVENT_KEYS)
+    is_object = F.coalesce(F.schema_of_variant(var).startswith("OBJECT<"), F.lit(False))
+    bad_type = (~u_t.isin("STRING", "VOID") | ~p_t.isin("STRING", "VOID")
+                | ~t_t.isin("BIGINT", "VOID"))
+    malformed = ~is_object | F.coalesce(bad_type, F.lit(False))
+    missing = u_t.isNull() | p_t.isNull() | t_t.isNull() | (p_t == "VOID") | (t_t == "VOID")
+    return F.when(malformed, "malformed").when(missing, "missing_field").otherwise("unknown_field")
+
+
 def decode_view_events(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
-    """Decode JSON view messages; add accepted, user_id, product_id, ts, reason.
+    """Decode JSON view messages; add accepted, user_id, product_id, t, ts, reason.
 
     A valid value is a JSON object with exactly ``userId`` (string or null),
     ``productId`` (string) and ``timestamp`` (integer epoch ms). Otherwise the
     reason is ``malformed`` (not an object or a wrong type), ``missing_field``
     (absent key, or null product or timestamp) or ``unknown_field`` (an extra
-    key), the first that applies. Parsing uses the VARIANT type, so it stays
-    inside the JVM.
+    key), the first that applies.
+
+    The VARIANT type gives exact JSON types inside the JVM. One parse yields
+    the message's shape, which alone decides acceptance; the per-field
+    checks that name a reason run only for rejected messages, and one
+    ``from_json`` extracts the values.
     """
-    var = F.try_parse_json(F.col(value_col))
-    u_t, p_t, t_t = (_type_of(var, k) for k in EVENT_KEYS)
-    is_object = F.coalesce(F.schema_of_variant(var).startswith("OBJECT<"), F.lit(False))
-    bad_type = (~u_t.isin("STRING", "VOID") | ~p_t.isin("STRING", "VOID")
-                | ~t_t.isin("BIGINT", "VOID"))
-    malformed = ~is_object | F.coalesce(bad_type, F.lit(False))
-    missing = u_t.isNull() | p_t.isNull() | t_t.isNull() | (p_t == "VOID") | (t_t == "VOID")
-    n_keys = F.size(F.json_object_keys(F.col(value_col)))
-    reason = (F.when(malformed, "malformed").when(missing, "missing_field")
-              .when(n_keys != len(EVENT_KEYS), "unknown_field"))
-    decoded = messages.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    ok = F.col("accepted")
-    return (decoded
-            .withColumn("user_id", F.when(ok, F.try_variant_get(var, "$.userId", "string")))
-            .withColumn("product_id", F.when(ok, F.try_variant_get(var, "$.productId", "string")))
-            .withColumn("t", F.when(ok, F.try_variant_get(var, "$.timestamp", "bigint")))
-            .withColumn("ts", F.timestamp_millis("t")))
+    value = F.col(value_col)
+    shaped = messages.withColumn("_shape", F.schema_of_variant(F.try_parse_json(value)))
+    ok = F.coalesce(F.col("_shape").isin(*VALID_SHAPES), F.lit(False))
+    flagged = (shaped.withColumn("accepted", ok)
+               .withColumn("_v", F.from_json(value, EVENT_SCHEMA))
+               .withColumn("reason", F.when(~F.col("accepted"), _rejection_reason(value))))
+    acc = F.col("accepted")
+    return (flagged
+            .withColumn("user_id", F.when(acc, F.col("_v.userId")))
+            .withColumn("product_id", F.when(acc, F.col("_v.productId")))
+            .withColumn("t", F.when(acc, F.col("_v.timestamp")))
+            .withColumn("ts", F.timestamp_millis("t"))
+            .drop("_shape", "_v"))
 
 
 def valid_views(messages: DataFrame) -> DataFrame:
@@ -65,7 +83,7 @@ def anchored_windows(views: DataFrame, size_ms: int = DEFAULT_WINDOW_MS) -> Data
     """
     anchors = views.groupBy("user_id").agg(F.min("t").alias("_t0"))
     size = F.lit(int(size_ms))
-    start = F.col("_t0") + F.floor((F.col("t") - F.col("_t0")) / size) * size
+    start = F.col("_t0") + F.expr("(t - _t0) div {}".format(int(size_ms))) * size
     return (views.join(anchors, "user_id")
             .withColumn("window_start", start.cast("long"))
             .withColumn("window_end", (F.col("window_start") + size).cast("long"))

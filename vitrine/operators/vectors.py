@@ -43,14 +43,22 @@ def attach_vectors(counts: DataFrame, vectors: DataFrame) -> DataFrame:
     return counts.join(vec.select("product_id", "vector"), "product_id", "inner")
 
 
+def unit_vectors_per_product(vectors: DataFrame) -> DataFrame:
+    """Every stored product once (lowest ``product_idx``) with its unit vector."""
+    items = one_vector_per_product(vectors.select("product_idx", "product_id", "vector"))
+    return normalize_vectors(items, "vector", None).select("product_id", "vector")
+
+
 def taste_vectors(attached: DataFrame, keys: tuple[str, ...] = ("user_id", "window_start", "window_end"),
-                  weight: str = "view_count") -> DataFrame:
+                  weight: str = "view_count", normalized: bool = False) -> DataFrame:
     """Count-weighted mean of the normalized vectors per key, then unit length.
 
     MLlib's ``Summarizer`` computes the weighted mean as one JVM aggregate
-    with partial aggregation, so no per-dimension explode is needed.
+    with partial aggregation, so no per-dimension explode is needed. Pass
+    ``normalized=True`` when the attached vectors are unit vectors already
+    (normalizing once per product is cheaper than once per window row).
     """
-    normed = normalize_vectors(attached, "vector", None)
+    normed = attached if normalized else normalize_vectors(attached, "vector", None)
     summary = Summarizer.metrics("mean").summary(
         array_to_vector("vector"), F.col(weight).cast("double"))
     agg = (normed.groupBy(*keys)

@@ -14,9 +14,13 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "product_meta")
 
 
-def serving_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The prepared serving catalog (see ``prepare_catalog``)."""
-    return C.prepare_catalog(feed(spark, tables_dir))
+def serving_catalog(spark: SparkSession, tables_dir: str, materialize: bool = False) -> DataFrame:
+    """The prepared serving catalog (see ``prepare_catalog``).
+
+    ``materialize`` checkpoints it once for plans that read it several times.
+    """
+    catalog = C.prepare_catalog(feed(spark, tables_dir))
+    return catalog.checkpoint(eager=True) if materialize else catalog
 
 
 def split_scrape_junk(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -96,7 +100,7 @@ def catalog_csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def apply_catalog_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merged catalog; with ``out_dir`` writes the new version and the rejected upserts."""
-    merged, rejected = C.apply_catalog_changes(serving_catalog(spark, tables_dir),
+    merged, rejected = C.apply_catalog_changes(serving_catalog(spark, tables_dir, True),
                                                read_table(spark, tables_dir, "catalog_changes"))
     if out_dir:
         merged.write.mode("overwrite").parquet(f"{out_dir}/catalog")

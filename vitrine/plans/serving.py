@@ -27,11 +27,11 @@ def products_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.search_products(requests(spark, tables_dir), serving_catalog(spark, tables_dir))
+    return B.search_products(requests(spark, tables_dir), serving_catalog(spark, tables_dir, True))
 
 
 def page_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.page_products(requests(spark, tables_dir), serving_catalog(spark, tables_dir))
+    return B.page_products(requests(spark, tables_dir), serving_catalog(spark, tables_dir, True))
 
 
 def lookup_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def hydrate_recommendations(spark: SparkSession, tables_dir: str,
 def with_cold_start(spark: SparkSession, tables_dir: str,
                     as_of: datetime | int = S.DEFAULT_AS_OF) -> DataFrame:
     users = read_table(spark, tables_dir, "app_users").select(F.col("id").cast("string").alias("user_id"))
-    return S.with_cold_start(users, writes(spark, tables_dir), serving_catalog(spark, tables_dir), as_of)
+    return S.with_cold_start(users, writes(spark, tables_dir), serving_catalog(spark, tables_dir, True), as_of)
 
 
 def fallback_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def serve_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.serve_recommendations(requests(spark, tables_dir), writes(spark, tables_dir),
-                                   serving_catalog(spark, tables_dir))
+                                   serving_catalog(spark, tables_dir, True))
 
 
 # Reference SQL (DuckDB) for the jobs above, over views named like the tables.

@@ -48,7 +48,9 @@ def attach_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def taste_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = taste(attach(window_counts(spark, tables_dir), vectors(spark, tables_dir)))
+    from vitrine.operators.vectors import unit_vectors_per_product
+    units = unit_vectors_per_product(vectors(spark, tables_dir))
+    t = taste(window_counts(spark, tables_dir).join(units, "product_id"), normalized=True)
     return t.select("user_id", "window_start", "window_end", "taste", "n_weighted")
 
 
