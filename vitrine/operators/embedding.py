@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.operators.vectors import normalize_vectors
+from vitrine.session import ship_package
 
 DIM = 384
 BATCH_SIZE = 128
@@ -60,6 +61,7 @@ def embed_text(df: DataFrame, text_col: str = "text_content", out: str = "vector
     """
     if encoder_factory is None:
         return encode_with(fit_hashing_encoder(df, text_col, dim), df, text_col, out)
+    ship_package(df.sparkSession)
     udf = predict_batch_udf(encoder_factory, return_type=T.ArrayType(T.FloatType()),
                             batch_size=batch_size, input_tensor_shapes=None)
     raw = df.withColumn(out, udf(F.col(text_col)))

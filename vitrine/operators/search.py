@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from vitrine.functions.hashing import hash_bucket
 from vitrine.operators.ordering import rank_hits
+from vitrine.session import ship_package
 
 # Rows per block side; a block pair scores at most this many x this many pairs.
 QUERY_BLOCK_ROWS = 4096
@@ -119,6 +120,7 @@ def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, *, block_key: Se
     isel = [*block_key, *[c for c in i_cols if c not in block_key]]
     if extra_col and extra_col not in qsel:
         qsel.append(extra_col)
+    ship_package(queries.sparkSession)
     q = queries.select(*qsel, F.col(q_vec).alias("_qvec"))
     it = items.select(*isel, F.col(i_vec).alias("_ivec"))
     out_schema = T.StructType([*_fields(queries, q_cols), *_fields(items, i_cols),

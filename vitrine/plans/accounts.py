@@ -11,14 +11,16 @@ from vitrine.sources.tables import read_table
 def validate_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accounts breaking a registration rule, with the broken rules.
 
-    With ``out_dir`` valid and violating accounts are written separately.
+    Valid and violating accounts are written as separate outputs in one
+    pass (``accounts/valid=true`` and ``accounts/valid=false``).
     """
-    users = read_table(spark, tables_dir, "app_users")
-    valid, bad = A.validate_records(users, "id")
-    if out_dir:
-        valid.write.mode("overwrite").parquet(f"{out_dir}/valid")
-        bad.write.mode("overwrite").parquet(f"{out_dir}/violations")
-    return bad
+    from pyspark.sql import functions as F
+    from vitrine.plans.catalog import output_dir
+    out = output_dir(spark, out_dir, "validate-users")
+    flagged = A.with_violations(read_table(spark, tables_dir, "app_users")) \
+        .withColumn("valid", F.size("violations") == 0)
+    flagged.write.mode("overwrite").partitionBy("valid").parquet(f"{out}/accounts")
+    return spark.read.parquet(f"{out}/accounts").filter(~F.col("valid")).select("id", "violations")
 
 
 def lookup_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,18 +29,21 @@ def lookup_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decisions per sign-up. With ``out_dir`` the accepted accounts are appended
-    to ``users/`` and rejected requests written to ``rejected/``."""
+    """Decisions per sign-up; accepted accounts are appended to ``users/`` and
+    rejected requests written with their reason to ``rejected/``."""
     from pyspark.sql import functions as F
+    from vitrine.plans.catalog import output_dir
+    out = output_dir(spark, out_dir, "register-users")
     signups = read_table(spark, tables_dir, "signups")
-    decided = A.register_users(signups, read_table(spark, tables_dir, "app_users"))
-    if out_dir:
-        accepted = (decided.filter(F.col("status") == "accepted").join(signups, "request_id")
-                    .select(F.col("user_id").alias("id"), "email", "first_name", "last_name",
-                            "address", "created_at", F.col("created_at").alias("updated_at")))
-        accepted.write.mode("append").parquet(f"{out_dir}/users")
-        decided.filter(F.col("status") == "rejected").join(signups, "request_id") \
-            .write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    A.register_users(signups, read_table(spark, tables_dir, "app_users")) \
+        .write.mode("overwrite").parquet(f"{out}/decisions")
+    decided = spark.read.parquet(f"{out}/decisions")
+    accepted = (decided.filter(F.col("status") == "accepted").join(signups, "request_id")
+                .select(F.col("user_id").alias("id"), "email", "first_name", "last_name",
+                        "address", "created_at", F.col("created_at").alias("updated_at")))
+    accepted.write.mode("append").parquet(f"{out}/users")
+    decided.filter(F.col("status") == "rejected").join(signups, "request_id") \
+        .write.mode("overwrite").parquet(f"{out}/rejected")
     return decided
 
 

@@ -23,14 +23,22 @@ def serving_catalog(spark: SparkSession, tables_dir: str, materialize: bool = Fa
     return catalog.checkpoint(eager=True) if materialize else catalog
 
 
+def output_dir(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
+    """``out_dir``, or a fresh folder below ``spark.checkpoint.dir``."""
+    from vitrine.session import new_run_dir
+    return out_dir or new_run_dir(spark, purpose)
+
+
 def split_scrape_junk(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per feed row: is the title scraper junk? Optionally writes clean/ and junk/."""
-    raw = feed(spark, tables_dir)
-    if out_dir:
-        clean, junk = C.split_scrape_junk(raw)
-        clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
-        junk.write.mode("overwrite").parquet(f"{out_dir}/junk")
-    return C.flag_scrape_junk(raw).select("line_no", "asin", "is_junk")
+    """Per feed row: is the title scraper junk?
+
+    Writes the clean and the junk rows as two outputs in one pass
+    (``rows/is_junk=false`` and ``rows/is_junk=true``) and returns the flags.
+    """
+    out = output_dir(spark, out_dir, "scrape-junk")
+    C.flag_scrape_junk(feed(spark, tables_dir)).write.mode("overwrite") \
+        .partitionBy("is_junk").parquet(f"{out}/rows")
+    return spark.read.parquet(f"{out}/rows").select("line_no", "asin", "is_junk")
 
 
 def dedup_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,20 +80,21 @@ def product_cards(spark: SparkSession, tables_dir: str,
 
 def prepare_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                     jdbc_url: str | None = None, jdbc_table: str = "products") -> DataFrame:
-    """The serving catalog. With ``out_dir`` it also writes the catalog CSV and
-    prints the cleaning counts; with ``jdbc_url`` it replaces the serving table."""
+    """The serving catalog, written as a Parquet table and as CSV with a header.
+
+    With ``jdbc_url`` the relational serving table is replaced as well. The
+    cleaning counts are printed. Returns the written catalog.
+    """
+    from vitrine.sources.files import write_catalog_csv
+    out = output_dir(spark, out_dir, "catalog")
     raw = feed(spark, tables_dir)
-    catalog = C.prepare_catalog(raw)
-    if out_dir:
-        from vitrine.sources.files import write_catalog_csv
-        path = f"{out_dir}/catalog_csv"
-        catalog.write.mode("overwrite").parquet(f"{out_dir}/catalog")
-        catalog = spark.read.parquet(f"{out_dir}/catalog")
-        write_catalog_csv(catalog, path)
-        print(C.cleaning_report(raw.select("title")).first().asDict())
+    C.prepare_catalog(raw).write.mode("overwrite").parquet(f"{out}/catalog")
+    catalog = spark.read.parquet(f"{out}/catalog")
+    write_catalog_csv(catalog, f"{out}/catalog_csv")
     if jdbc_url:
         from vitrine.sources.jdbc import publish_catalog
         publish_catalog(catalog, jdbc_url, jdbc_table)
+    print({"cleaning_report": C.cleaning_report(raw.select("title")).first().asDict()})
     return catalog
 
 
@@ -99,14 +108,13 @@ def catalog_csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def apply_catalog_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merged catalog; with ``out_dir`` writes the new version and the rejected upserts."""
+    """Merged catalog, written as the new version; rejected upserts are quarantined."""
+    out = output_dir(spark, out_dir, "catalog-changes")
     merged, rejected = C.apply_catalog_changes(serving_catalog(spark, tables_dir, True),
                                                read_table(spark, tables_dir, "catalog_changes"))
-    if out_dir:
-        merged.write.mode("overwrite").parquet(f"{out_dir}/catalog")
-        rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected_changes")
-        return spark.read.parquet(f"{out_dir}/catalog")
-    return merged
+    merged.write.mode("overwrite").parquet(f"{out}/catalog")
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected_changes")
+    return spark.read.parquet(f"{out}/catalog")
 
 
 def products_without_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

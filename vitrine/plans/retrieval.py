@@ -106,19 +106,22 @@ def cluster_vectors(spark: SparkSession, tables_dir: str, nlist: int = 128) -> D
 
 def build_vector_index(spark: SparkSession, tables_dir: str, nlist: int = 128,
                        out_dir: str | None = None) -> DataFrame:
-    """Every product with its unit vector and cell. With ``out_dir`` writes a new
-    index version: vectors partitioned by cell, and the centroid table."""
+    """Every product with its unit vector and cell, written as the index.
+
+    ``out_dir/vectors`` (partitioned by cell) and ``out_dir/centroids`` are
+    overwritten, so rebuilding into the same folder replaces the index.
+    """
     from vitrine.operators import index as X
+    from vitrine.plans.catalog import output_dir
+    out = output_dir(spark, out_dir, "vector-index")
     it = items(spark, tables_dir).checkpoint(eager=True)
     centroids = X.fit_centroids(spark, it, nlist)
     indexed = X.assign_cells(spark, it, centroids).select(
         "product_idx", "product_id", "brand", F.col("vector").cast("array<float>").alias("vector"),
         F.col("cell_id").cast("int"))
-    if out_dir:
-        indexed.write.mode("overwrite").partitionBy("cell_id").parquet(f"{out_dir}/vectors")
-        X.centroid_table(spark, centroids).write.mode("overwrite").parquet(f"{out_dir}/centroids")
-        return spark.read.parquet(f"{out_dir}/vectors").select(*indexed.columns)
-    return indexed
+    indexed.write.mode("overwrite").partitionBy("cell_id").parquet(f"{out}/vectors")
+    X.centroid_table(spark, centroids).write.mode("overwrite").parquet(f"{out}/centroids")
+    return spark.read.parquet(f"{out}/vectors").select(*indexed.columns)
 
 
 def approx_neighbours(spark: SparkSession, tables_dir: str, k: int = 50, nprobe: int = 16,

@@ -44,12 +44,13 @@ def sample_products(spark: SparkSession, tables_dir: str, n: int = B.SAMPLE_SIZE
 
 def store_recommendations(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           export_dir: str | None = None) -> DataFrame:
-    """Current list per user. With ``out_dir`` the store is written as a new
-    version; with ``export_dir`` one key-value record per user is exported."""
-    store = S.store_recommendations(writes(spark, tables_dir))
-    if out_dir:
-        store.write.mode("overwrite").parquet(out_dir)
-        store = spark.read.parquet(out_dir)
+    """Current list per user, written as a new store version (one row per user
+    holds the whole list). With ``export_dir`` one key-value record per user
+    is exported with its expiry."""
+    from vitrine.plans.catalog import output_dir
+    out = output_dir(spark, out_dir, "store")
+    S.store_recommendations(writes(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    store = spark.read.parquet(out)
     if export_dir:
         from vitrine.sources.keyvalue import export_store
         export_store(store, export_dir)

@@ -81,15 +81,14 @@ def approx_unique_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_view_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Product-detail requests as view messages keyed by product id.
-
-    With ``out_dir`` the messages are appended to that folder sink.
-    """
+    """Product-detail requests as view messages keyed by product id, appended
+    to a folder sink (``out_dir`` or a fresh folder)."""
     from vitrine.operators.messages import view_messages_from_requests
+    from vitrine.plans.catalog import output_dir
+    out = output_dir(spark, out_dir, "view-topic")
     msgs = view_messages_from_requests(read_table(spark, tables_dir, "api_requests"))
-    if out_dir:
-        msgs.write.mode("append").parquet(out_dir)
-    return msgs
+    msgs.write.mode("append").parquet(out)
+    return spark.read.parquet(out)
 
 
 # Reference SQL (DuckDB) for the jobs above, over views named like the tables.

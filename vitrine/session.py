@@ -47,3 +47,35 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/vitrine/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``vitrine`` importable in Python workers, once per application.
+
+    Operators that run Python on executors (pandas UDFs, co-grouped blocks,
+    the streaming state function) call this. The package is zipped on the
+    driver and added with ``addPyFile``, which serves it to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import os
+    import tempfile
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(pkg_dir)
+    folder = tempfile.mkdtemp(prefix="vitrine-pkg-")
+    archive = os.path.join(folder, "vitrine.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
