@@ -20,7 +20,8 @@ def validate_users(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     flagged = A.with_violations(read_table(spark, tables_dir, "app_users")) \
         .withColumn("valid", F.size("violations") == 0)
     flagged.write.mode("overwrite").partitionBy("valid").parquet(f"{out}/accounts")
-    return spark.read.parquet(f"{out}/accounts").filter(~F.col("valid")).select("id", "violations")
+    written = spark.read.parquet(f"{out}/accounts")
+    return written.filter(~F.col("valid").cast("boolean")).select("id", "violations")
 
 
 def lookup_users(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def split_scrape_junk(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = output_dir(spark, out_dir, "scrape-junk")
     C.flag_scrape_junk(feed(spark, tables_dir)).write.mode("overwrite") \
         .partitionBy("is_junk").parquet(f"{out}/rows")
-    return spark.read.parquet(f"{out}/rows").select("line_no", "asin", "is_junk")
+    return spark.read.parquet(f"{out}/rows").select(
+        "line_no", "asin", F.col("is_junk").cast("boolean").alias("is_junk"))
 
 
 def dedup_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
