@@ -97,3 +97,21 @@ def test_page_requests(spark):
     by_req = pd.DataFrame([r.asDict() for r in rows]).groupby("request_id").size().to_dict()
     assert by_req == {1: 10, 2: 3}
     assert {(r.total_elements, r.total_pages) for r in rows} == {(23, 3)}
+
+
+def test_indexed_recommendations_equal_exact_when_probing_all_cells(spark, sf0001):
+    from vitrine.operators import recommend as R
+    from vitrine.operators.vectors import unit_vectors_per_product
+    from vitrine.plans import views
+    counts = views.window_counts(spark, sf0001)
+    vectors = views.vectors(spark, sf0001)
+    units = unit_vectors_per_product(vectors)
+    centroids = X.fit_centroids(spark, units, 8, seed=3)
+    indexed = X.assign_cells(spark, units, centroids)
+    key = ["user_id", "window_start", "rank", "product_id", "score"]
+    exact = R.ranked_window_recommendations(counts, vectors, 20).select(*key).collect()
+    probed = R.ranked_window_recommendations(counts, vectors, 20, (indexed, centroids),
+                                             centroids.shape[0]).select(*key).collect()
+    assert sorted(map(tuple, probed)) == sorted(map(tuple, exact))
+    fewer = R.ranked_window_recommendations(counts, vectors, 20, (indexed, centroids), 2)
+    assert fewer.groupBy("user_id", "window_start").count().agg(F.max("count")).first()[0] <= 20
