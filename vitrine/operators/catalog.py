@@ -21,10 +21,11 @@ JUNK_MARKER = "var aPageStart = (new Date()).getTime();"
 # Columns of the serving catalog, in order.
 CATALOG_COLUMNS = ("train_id", "asin", "title", "description", "brand", "image_url")
 
-# Placeholder labels of the product card display feed.
+# Placeholders of the product card display feed: brand label, description
+# label and the image shown when a product has none.
 DEFAULT_BRAND_LABEL = "Brand"
 DEFAULT_DESCRIPTION_LABEL = "No description available."
-DEFAULT_PLACEHOLDER_IMAGE = "https://placehold.co/300x400?text=No+Image"
+DEFAULT_PLACEHOLDER_IMAGE = "https://axiomprint.com/icons/default-squre.jpg"
 
 WANTED_FEED_COLUMNS = ("asin", "title", "description", "brand", "image_url_high_res")
 

@@ -52,30 +52,44 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 _SHIPPED: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make ``vitrine`` importable in Python workers, once per application.
-
-    Operators that run Python on executors (pandas UDFs, co-grouped blocks,
-    the streaming state function) call this. The package is zipped on the
-    driver and added with ``addPyFile``, which serves it to every executor.
-    """
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
+def _package_zip() -> bytes:
+    import io
     import os
-    import tempfile
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     base = os.path.dirname(pkg_dir)
-    folder = tempfile.mkdtemp(prefix="vitrine-pkg-")
-    archive = os.path.join(folder, "vitrine.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg_dir):
-            for name in files:
+            for name in sorted(files):
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, base))
-    sc.addPyFile(archive)
+    return buf.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``vitrine`` importable in Python workers, once per application.
+
+    Operators that run Python on executors (pandas UDFs, co-grouped blocks,
+    the streaming state function) call this. The package is zipped into a
+    fresh folder below the shared checkpoint root, written through the
+    Hadoop file system so any cluster file system works, and registered
+    with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    target = f"{new_run_dir(spark, 'package')}/vitrine.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    stream = fs.create(path, True)
+    try:
+        stream.write(bytearray(_package_zip()))
+    finally:
+        stream.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)
