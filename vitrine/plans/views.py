@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import events as E
 from vitrine.operators import recommend as R
 from vitrine.operators.vectors import attach_vectors as attach, taste_vectors as taste
-from vitrine.plans.sql_fragments import DECODE_CTE, ITEMS_CTE, windows_cte
+from vitrine.plans.sql_fragments import CATALOG_CTE, DECODE_CTE, ITEMS_CTE, windows_cte
 from vitrine.sources.tables import read_table
 
 BACKFILL_WINDOW_MS = 7 * 24 * 3600 * 1000
@@ -197,3 +197,43 @@ WITH {DECODE_CTE}
 SELECT msg_offset, user_id, product_id, make_timestamp(t * 1000) AS ts FROM views"""
 
 STREAM_VIEW_PROFILES_SQL = VIEW_PROFILES_SQL
+
+
+def brand_view_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and brand, valid views of catalog products and their daily share."""
+    from vitrine.operators.insights import brand_view_share_daily as share
+    from vitrine.plans.catalog import serving_catalog
+    views = E.valid_views(messages(spark, tables_dir).select("msg_offset", "msg_value"))
+    return share(views, serving_catalog(spark, tables_dir))
+
+
+def recommendation_uptake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of writing, stored lists and the share taken up by a later view."""
+    from vitrine.operators.insights import recommendation_uptake as uptake
+    views = E.signed_in_views(messages(spark, tables_dir).select("msg_offset", "msg_value"))
+    return uptake(read_table(spark, tables_dir, "rec_writes"), views)
+
+
+BRAND_VIEW_SHARE_DAILY_SQL = f"""
+WITH {DECODE_CTE}, {CATALOG_CTE},
+per_brand AS (
+  SELECT CAST(make_timestamp(v.t * 1000) AS DATE) AS day, nullif(c.brand, '') AS brand, count(*) AS views
+  FROM views v JOIN catalog_asin c ON c.asin = v.product_id GROUP BY ALL
+)
+SELECT day, brand, views, views / sum(views) OVER (PARTITION BY day) AS share FROM per_brand"""
+
+RECOMMENDATION_UPTAKE_SQL = f"""
+WITH {DECODE_CTE},
+lists AS (SELECT DISTINCT user_id, window_start, window_end, recommendations FROM rec_writes
+          WHERE len(recommendations) > 0),
+entries AS (SELECT DISTINCT user_id, window_start, window_end, unnest(recommendations).product_id AS product_id
+            FROM lists),
+taken AS (
+  SELECT DISTINCT e.user_id, e.window_start, e.window_end FROM entries e
+  JOIN views v ON v.user_id = e.user_id AND v.product_id = e.product_id
+  WHERE v.t >= e.window_end AND v.t < e.window_end + 7200000
+),
+keys AS (SELECT DISTINCT user_id, window_start, window_end FROM lists)
+SELECT CAST(make_timestamp(k.window_end * 1000) AS DATE) AS day, count(*) AS lists,
+       count(t.user_id) AS taken_up, count(t.user_id) / count(*) AS uptake
+FROM keys k LEFT JOIN taken t USING (user_id, window_start, window_end) GROUP BY 1"""
