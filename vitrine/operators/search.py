@@ -4,7 +4,7 @@ Scoring every (query, item) pair is a dense matrix product. Spark groups
 queries and items into bounded blocks that share a block key, and each
 co-group multiplies one query block by one item block with NumPy inside
 the task. A block returns only its best candidates per query; a window
-then ranks the union exactly. Nothing passes through the driver, and no
+then ranks the union exactly. Nothing passes through the Spark driver, and no
 block grows with the data: block counts are derived from row counts.
 """
 
