@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.lists import parse_quoted_list
-from vitrine.functions.text import is_blank, strip_unicode, text_part
+from vitrine.functions.text import is_blank, text_part
 from vitrine.operators.ordering import assign_row_index, numeric_bucket
 
 # Script fragment that the scraper leaked into some titles.
