@@ -236,3 +236,16 @@ keys AS (SELECT DISTINCT user_id, window_start, window_end FROM lists)
 SELECT CAST(make_timestamp(k.window_end * 1000) AS DATE) AS day, count(*) AS lists,
        count(t.user_id) AS taken_up, count(t.user_id) / count(*) AS uptake
 FROM keys k LEFT JOIN taken t USING (user_id, window_start, window_end) GROUP BY 1"""
+
+RUN_RECOMMENDER_SQL = f"""
+WITH {_recs_sql(E.DEFAULT_WINDOW_MS)},
+lists AS (
+  SELECT user_id, window_end, list({{'product_id': product_id, 'score': score}} ORDER BY rank) AS recommendations
+  FROM recs GROUP BY ALL
+),
+latest AS (
+  SELECT * FROM lists QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY window_end DESC) = 1
+)
+SELECT user_id, make_timestamp(window_end * 1000) AS written_at,
+       make_timestamp((window_end + 7200000) * 1000) AS expires_at, recommendations
+FROM latest"""
