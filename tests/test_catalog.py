@@ -124,3 +124,24 @@ ORACLE = [
 def test_catalog_jobs_match_reference_sql(spark, request, folder, name, job, sql):
     tables = request.getfixturevalue(folder)
     assert_same_rows(job(spark, tables), duck(tables), sql)
+
+
+def test_read_catalog_json_keeps_file_order(spark, tmp_path):
+    import gzip
+    import json
+    from vitrine.sources.files import read_catalog_json
+    # Made-up scraped lines; descriptions and images arrive as JSON lists or text.
+    lines = [{"asin": f"A{i:03d}", "title": f"T{i % 7}", "description": ["Zip closure", f"d{i}"],
+              "brand": "Acme", "imageURLHighRes": [f"https://i/{i}.jpg"], "rank": i} for i in range(300)]
+    lines[5]["description"] = "plain text"
+    for part in range(2):
+        with gzip.open(tmp_path / f"feed-{part}.json.gz", "wt") as fh:
+            for row in lines[part * 150:(part + 1) * 150]:
+                fh.write(json.dumps(row) + "\n")
+    feed = read_catalog_json(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [r.asin for r in feed] == [x["asin"] for x in lines]
+    assert [r.line_no for r in feed] == list(range(300))
+    assert feed[5].description == "plain text" and feed[0].description == '["Zip closure", "d0"]'
+    catalog = C.prepare_catalog(read_catalog_json(spark, str(tmp_path))).orderBy("train_id").collect()
+    assert [r.asin for r in catalog] == [f"A{i:03d}" for i in range(7)]
+    assert catalog[0].image_url == ["https://i/0.jpg"]
