@@ -96,9 +96,14 @@ def normalize_image_urls(feed: DataFrame, source: str = "image_url_high_res",
     return feed.withColumn(target, parse_quoted_list(source))
 
 
-def number_catalog(rows: DataFrame, order: str = "line_no") -> DataFrame:
-    """Assign ``train_id``: the gapless 0-based rank of ``order``."""
-    bucket = numeric_bucket(rows, order, ORDER_BUCKETS)
+def number_catalog(rows: DataFrame, order: str = "line_no", range_source: DataFrame | None = None) -> DataFrame:
+    """Assign ``train_id``: the gapless 0-based rank of ``order``.
+
+    Buckets follow the value range of ``order`` in ``range_source`` (default
+    ``rows``); a superset such as the raw feed gives the same order and lets
+    the range come from a one-column scan instead of the kept rows' plan.
+    """
+    bucket = numeric_bucket(range_source if range_source is not None else rows, order, ORDER_BUCKETS)
     return assign_row_index(rows, [order], bucket, "train_id")
 
 
@@ -107,7 +112,7 @@ def prepare_catalog(feed: DataFrame, marker: str = JUNK_MARKER) -> DataFrame:
     clean, _ = split_scrape_junk(feed, marker)
     kept = dedup_titles(select_catalog_columns(clean))
     parsed = normalize_image_urls(kept)
-    numbered = number_catalog(parsed)
+    numbered = number_catalog(parsed, "line_no", feed.select("line_no"))
     for c in ("title", "description", "brand"):
         if c not in numbered.columns:
             numbered = numbered.withColumn(c, F.lit(None).cast("string"))
