@@ -160,3 +160,25 @@ def test_gapless_index_over_buckets(spark):
     df = spark.range(0, 5000, 3).withColumn("k", (F.col("id") * 7919) % 10007)
     idx = assign_row_index(df, ["k", "id"], numeric_bucket(df, "k", 64), "i").orderBy("k", "id").collect()
     assert [r.i for r in idx] == list(range(len(idx)))
+
+
+def test_register_users_double_submits(spark):
+    from vitrine.operators.accounts import register_users
+    users = spark.createDataFrame([(10, "taken@x.io")], "id long, email string")
+    # Made-up sign-up requests: a double submit, a taken email in another case, invalid fields.
+    signups = spark.createDataFrame([
+        (1, "2024-03-01 10:00:00", "new@x.io", "Ann", "Lee", None),
+        (2, "2024-03-01 10:00:01", "new@x.io", "Ann", "Lee", None),
+        (3, "2024-03-01 09:00:00", "TAKEN@x.io", "Bo", "Ek", None),
+        (4, "2024-03-01 09:30:00", "taken@x.io", "Bo", "Ek", None),
+        (5, "2024-03-01 08:00:00", "bad email@x.io", "Cy", "Do", None),
+        (6, "2024-03-01 08:30:00", "cy@x.io", "C", "Do", None),
+        (7, "2024-03-01 11:00:00", None, "Di", "Em", None),
+        (8, "2024-03-01 12:00:00", "long@x.io", "Ed", "Fa", "a" * 201),
+    ], "request_id long, submitted_at string, email string, first_name string, last_name string, address string") \
+        .withColumn("submitted_at", F.to_timestamp("submitted_at"))
+    out = {r.request_id: (r.status, r.reason, r.user_id) for r in register_users(signups, users).collect()}
+    assert out == {1: ("accepted", None, 12), 2: ("rejected", "email_taken", None),
+                   3: ("accepted", None, 11), 4: ("rejected", "email_taken", None),
+                   5: ("rejected", "invalid", None), 6: ("rejected", "invalid", None),
+                   7: ("rejected", "invalid", None), 8: ("rejected", "invalid", None)}
