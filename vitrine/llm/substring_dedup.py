@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +16,11 @@ from vitrine.llm.staging import map_batches, record_batch, staged, utf8
 
 # Prefixes of this many words put a suffix in its group.
 PREFIX = 20
-# Suffixes one subtree holds at a time, and beyond which a group's prefixes are lengthened.
+# Suffixes with one prefix beyond which prefixes are lengthened to whole windows.
 GROUP_ROWS = 20_000
-CHUNK_BYTES = 1 << 20
+# Suffixes that a task gathers, in whole groups, before it builds their subtrees.
+SUBTREE_ROWS = 3_000
+CHUNK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _WORD = 1 << 64
 
@@ -72,34 +75,36 @@ def sampled_suffixes(texts: list[bytes], window: int) -> list[tuple[np.ndarray,
     return out
 
 
-def _in_chunks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > CHUNK_BYTES:
-            yield start, i
-            start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+def _in_chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, about ``CHUNK_BYTES`` of text at a time."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    parts = np.cumsum(sizes) // CHUNK_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(batch)]
+    for s, e in zip(edges, edges[1:], strict=False):
+        if e > s:
+            yield batch.slice(s, e - s)
 
 
 def _sketches(window: int):
     """Per document: digest of its words, their number, and the prefixes of its sampled suffixes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = utf8(batch)
-            for s, e in _in_chunks(texts):
-                words = [t.split() for t in texts[s:e]]
-                yield record_batch(
-                    doc_id=batch.column("doc_id").slice(s, e - s),
-                    digest=pa.array([hashlib.blake2b(b" ".join(w), digest_size=16).digest() for w in words], pa.binary()),
-                    n_words=pa.array([len(w) for w in words], pa.int64()),
-                    prefixes=pa.array([np.unique(p).view(np.int64) for _, p in sampled_suffixes(texts[s:e], window)],
-                                      pa.list_(pa.int64())))
+        for part in (part for batch in batches for part in _in_chunks(batch)):
+            texts = utf8(part)
+            words = [t.split() for t in texts]
+            yield record_batch(
+                doc_id=part.column("doc_id"),
+                digest=pa.array([_digest(w) for w in words], pa.binary()),
+                n_words=pa.array([len(w) for w in words], pa.int64()),
+                prefixes=pa.array([np.unique(p).view(np.int64) for _, p in sampled_suffixes(texts, window)],
+                                  pa.list_(pa.int64())))
 
     return run
 
 
+def _digest(words: list[bytes]) -> bytes:
+    return hashlib.blake2b(b" ".join(words), digest_size=16).digest()
+
+
 def _suffixes(window: int):
     """Suffixes of each document whose prefixes occur elsewhere, with the words before them.
 
@@ -109,26 +114,23 @@ def _suffixes(window: int):
     span = window - PREFIX
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, ids = utf8(batch), batch.column("doc_id").to_pylist()
-            shared = [np.array(p, np.int64).view(np.uint64) for p in batch.column("shared").to_pylist()]
-            common = [np.array(p, np.int64).view(np.uint64) for p in batch.column("common").to_pylist()]
-            for s, e in _in_chunks(texts):
-                rows = []
-                for i, (at, prefix) in enumerate(sampled_suffixes(texts[s:e], window), s):
-                    words = texts[i].split()
-                    some = np.isin(prefix, shared[i])
-                    for a, p in zip(at[some].tolist(), prefix[some].view(np.int64).tolist(), strict=True):
-                        rows.append((p, b" ".join(words[max(0, a - span):a]), b" ".join(words[a:a + window]), ids[i], a))
-                    starts = np.unique(np.concatenate([np.arange(max(0, a - span), a + 1) for a in at[
-                        np.isin(prefix, common[i])].tolist()] or [np.empty(0, np.int64)]))
-                    rows += [(None, None, hashlib.blake2b(b" ".join(words[a:a + window]), digest_size=16).digest(), ids[i], a)
-                             for a in starts[starts + window <= len(words)].tolist()]
-                if rows:
-                    prefix, before, suffix, doc, at = zip(*rows, strict=True)
-                    yield record_batch(prefix=pa.array(prefix, pa.int64()), before=pa.array(before, pa.binary()),
-                                       suffix=pa.array(suffix, pa.binary()), doc_id=pa.array(doc, pa.int64()),
-                                       at=pa.array(at, pa.int64()))
+        for part in (part for batch in batches for part in _in_chunks(batch)):
+            texts, rows = utf8(part), []
+            for text, doc_id, shared, common, (at, prefix) in zip(
+                    texts, *(part.column(c).to_pylist() for c in ("doc_id", "shared", "common")),
+                    sampled_suffixes(texts, window), strict=True):
+                words, prefix = text.split(), prefix.view(np.int64)
+                some = np.isin(prefix, shared)
+                for a, p in zip(at[some].tolist(), prefix[some].tolist(), strict=True):
+                    rows.append((p, b" ".join(words[max(0, a - span):a]), b" ".join(words[a:a + window]), doc_id, a))
+                starts = {w for a in at[np.isin(prefix, common)].tolist()
+                          for w in range(max(0, a - span), min(a, len(words) - window) + 1)}
+                rows += [(None, None, _digest(words[w:w + window]), doc_id, w) for w in starts]
+            if rows:
+                prefix, before, suffix, doc, at = zip(*rows, strict=True)
+                yield record_batch(prefix=pa.array(prefix, pa.int64()), before=pa.array(before, pa.binary()),
+                                   suffix=pa.array(suffix, pa.binary()), doc_id=pa.array(doc, pa.int64()),
+                                   at=pa.array(at, pa.int64()))
 
     return run
 
@@ -188,7 +190,7 @@ def _subtrees(window: int):
         for batch in batches:
             rows = pa.Table.from_batches([batch])
             held = pa.concat_tables([held, rows]) if held else rows
-            if len(held) >= GROUP_ROWS:
+            if len(held) >= SUBTREE_ROWS:
                 prefix = held["prefix"].to_numpy()
                 cut = int(np.searchsorted(prefix, prefix[-1]))
                 if cut:
@@ -231,24 +233,21 @@ def repeated_spans(docs: DataFrame, window: int = 50, group_rows: int = GROUP_RO
     return spans.union(whole).union(copies)
 
 
+def _without(words: list[bytes], spans: list[dict]) -> list[bytes]:
+    kept, end = [], 0
+    for span in sorted(spans, key=lambda x: x["start"]):
+        kept += words[end:max(end, span["start"])]
+        end = max(end, span["end"])
+    return kept + words[end:]
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, spans = utf8(batch), batch.column("spans").to_pylist()
-        for s, e in _in_chunks(texts):
-            total, removed, kept = [], [], []
-            for text, cuts in zip(texts[s:e], spans[s:e], strict=True):
-                words = text.split()
-                total.append(len(words))
-                end = gone = 0
-                left = []
-                for cut in sorted(cuts or [], key=lambda c: c["start"]):
-                    left += words[end:max(end, cut["start"])]
-                    gone += max(0, cut["end"] - max(end, cut["start"]))
-                    end = max(end, cut["end"])
-                removed.append(gone)
-                kept.append(b" ".join(left + words[end:]).decode())
-            yield record_batch(doc_id=batch.column("doc_id").slice(s, e - s), n_words=pa.array(total, pa.int64()),
-                               n_removed=pa.array(removed, pa.int64()), kept=pa.array(kept, pa.string()))
+    for part in (part for batch in batches for part in _in_chunks(batch)):
+        words = [t.split() for t in utf8(part)]
+        kept = [_without(w, s or []) for w, s in zip(words, part.column("spans").to_pylist(), strict=True)]
+        yield record_batch(doc_id=part.column("doc_id"), n_words=pa.array([len(w) for w in words], pa.int64()),
+                           n_removed=pa.array([len(w) - len(k) for w, k in zip(words, kept, strict=True)], pa.int64()),
+                           kept=pa.array([b" ".join(k).decode() for k in kept], pa.string()))
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, group_rows: int = GROUP_ROWS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.staging import map_batches, record_batch
 
-SAMPLE_ROWS = 6000  # labelled documents per fit, a third of them toxic where there are enough
+SAMPLE_ROWS = 4500  # labelled documents per fit, a third of them toxic where there are enough
 STRETCH = 8  # words whose vectors are averaged together
 BUCKETS = 1 << 18  # of character runs, by hash
 RARE = 10  # words that must share a subword for it to count
@@ -33,9 +34,12 @@ class Bags:
     """Distinct words as bags of subwords."""
 
     def __init__(self, words: list[str]):
-        bags = [subwords(w) for w in words]
-        self.sizes = np.array([len(b) for b in bags])
-        self.grams = np.fromiter((g for b in bags for g in b), np.int32, self.sizes.sum())
+        grams, sizes = array("i"), array("i")
+        for word in words:
+            bag = subwords(word)
+            grams.extend(bag)
+            sizes.append(len(bag))
+        self.grams, self.sizes = np.array(grams, np.int32), np.array(sizes, np.int32)
         self.starts = np.cumsum(self.sizes) - self.sizes
 
     def means(self, values: np.ndarray) -> np.ndarray:
@@ -64,20 +68,26 @@ class ToxicityModel:
         self.lean = np.zeros(BUCKETS + 1, np.float32)  # softmax of two classes: one number per subword is all it needs
         self.slope, self.offset = 1.0, -30.0
         if len({bool(t) for t, text in zip(toxic, texts, strict=True) if text.split()}) == 2:
-            self._train([t.split() for t in texts], np.array(toxic, bool), steps)
+            self._train(texts, np.array(toxic, bool), steps)
 
-    def _train(self, texts: list[list[str]], toxic: np.ndarray, steps: int) -> None:
+    def _train(self, texts: list[str], toxic: np.ndarray, steps: int) -> None:
         place: dict[str, int] = {}
-        tokens = np.array([place.setdefault(w, len(place)) for t in texts for w in t], np.int32)
+        words = array("i")
+        ends = []
+        for text in texts:
+            words.extend(place.setdefault(w, len(place)) for w in text.split())
+            ends.append(len(words))
+        tokens, begins = np.array(words, np.int32), [0, *ends[:-1]]
         bags = Bags(list(place))
-        ends = np.cumsum([len(t) for t in texts])
-        starts = np.concatenate([_stretches(len(t)) + end - len(t) for t, end in zip(texts, ends, strict=True)])
+        n_words = len(place)
+        del place, words
+        starts = np.concatenate([_stretches(e - b) + b for b, e in zip(begins, ends, strict=True)])
         lengths = np.diff(np.r_[starts, len(tokens)])
-        label = np.repeat(toxic, [len(_stretches(len(t))) for t in texts])
+        label = np.repeat(toxic, [len(_stretches(e - b)) for b, e in zip(begins, ends, strict=True)])
         weight = np.where(label, 0.5 / label.sum(), 0.5 / (~label).sum())  # both classes weigh the same
         known = np.bincount(bags.grams, minlength=BUCKETS + 1) >= RARE
         known[BUCKETS] = False
-        uses = np.bincount(bags.grams, np.repeat(np.bincount(tokens, minlength=len(place)), bags.sizes), BUCKETS + 1)
+        uses = np.bincount(bags.grams, np.repeat(np.bincount(tokens, minlength=n_words), bags.sizes), BUCKETS + 1)
         steady = known / np.sqrt(np.maximum(uses, 20))  # common subwords differ by chance: weigh slopes like z-scores
         vectors = np.random.default_rng(3).normal(0, 0.01, (BUCKETS + 1, DIMENSIONS)) * known[:, None]
         softmax = np.outer([-0.5, 0.5], np.ones(DIMENSIONS))
@@ -86,7 +96,7 @@ class ToxicityModel:
             apart = softmax[1] - softmax[0]
             chance = _logistic(np.add.reduceat(bags.means(vectors @ apart)[tokens], starts) / lengths)
             error = weight * (chance - label)
-            by_word = np.bincount(tokens, np.repeat(error / lengths, lengths), len(place)) / bags.sizes
+            by_word = np.bincount(tokens, np.repeat(error / lengths, lengths), n_words) / bags.sizes
             by_gram = np.bincount(bags.grams, np.repeat(by_word, bags.sizes), BUCKETS + 1)
             softmax -= np.outer([-0.5, 0.5], by_gram @ vectors)
             slope = np.outer(by_gram * steady, apart)
@@ -95,7 +105,7 @@ class ToxicityModel:
             vectors -= 4.0 * pace
         self.lean = (vectors @ (softmax[1] - softmax[0])).astype(np.float32)
         values = bags.means(self.lean)[tokens]
-        self._calibrate(np.array([self.worst(values[e - len(t):e]) for t, e in zip(texts, ends, strict=True)]), toxic)
+        self._calibrate(np.array([self.worst(values[b:e]) for b, e in zip(begins, ends, strict=True)]), toxic)
 
     def _calibrate(self, worst: np.ndarray, toxic: np.ndarray) -> None:
         """Fit the logistic curve from worst stretches to labels by Newton's method."""
