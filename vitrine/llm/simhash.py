@@ -67,10 +67,10 @@ def _signed(x: int) -> int:
 
 def _spanning_links(values: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Links within ``radius`` bits that connect what the full set connects."""
-    label = np.arange(len(values))
+    label, bits = np.arange(len(values)), values.view(np.uint64)
     a, b = [], []
     for i in range(len(values) - 1):
-        near = np.flatnonzero(np.bitwise_count(values[i + 1:] ^ values[i]) <= radius) + i + 1
+        near = np.flatnonzero(np.bitwise_count(bits[i + 1:] ^ bits[i]) <= radius) + i + 1
         other = near[label[near] != label[i]]
         if len(other):
             _, first = np.unique(label[other], return_index=True)
@@ -90,7 +90,7 @@ def _match_buckets(radius: int, limit: int):
                 if e - s > limit:
                     yield record_batch(mask=rows[s:e, 0], a=rows[s:e, 2], b=pa.nulls(e - s, pa.int64()))
                 else:
-                    a, b = _spanning_links(rows[s:e, 2], radius)
+                    a, b = _spanning_links(rows[s:e, 2].copy(), radius)
                     yield record_batch(mask=np.full(len(a), rows[s, 0]), a=a, b=b)
 
         rest = np.empty((0, 3), np.int64)

@@ -17,7 +17,7 @@ from vitrine.llm.staging import map_batches, record_batch, staged, utf8
 # Prefixes of this many words put a suffix in its group.
 PREFIX = 20
 # Suffixes with one prefix beyond which prefixes are lengthened to whole windows.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 4_000
 # Suffixes that a task gathers, in whole groups, before it builds their subtrees.
 SUBTREE_ROWS = 3_000
 CHUNK_BYTES = 1 << 18
@@ -95,12 +95,19 @@ def _sketches(window: int):
                 doc_id=part.column("doc_id"),
                 digest=pa.array([_digest(w) for w in words], pa.binary()),
                 n_words=pa.array([len(w) for w in words], pa.int64()),
-                prefixes=pa.array([np.unique(p).view(np.int64) for _, p in sampled_suffixes(texts, window)],
-                                  pa.list_(pa.int64())))
+                prefixes=_counted([p.view(np.int64) for _, p in sampled_suffixes(texts, window)]))
 
     return run
 
 
+def _counted(rows: list[np.ndarray]) -> pa.Array:
+    """Each row's distinct values with their counts."""
+    found = [np.unique(row, return_counts=True) for row in rows]
+    offsets = np.cumsum([0, *(len(values) for values, _ in found)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(
+        [np.concatenate([values for values, _ in found]), np.concatenate([n for _, n in found])], ["prefix", "n"]))
+
+
 def _digest(words: list[bytes]) -> bytes:
     return hashlib.blake2b(b" ".join(words), digest_size=16).digest()
 
@@ -210,16 +217,16 @@ def repeated_spans(docs: DataFrame, window: int = 50, group_rows: int = GROUP_RO
     repeat it whole.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")
-    sketches = staged(map_batches(texts, _sketches(window), "doc_id long, digest binary, n_words long, prefixes array<long>"),
+    sketches = staged(map_batches(texts, _sketches(window), "doc_id long, digest binary, n_words long, prefixes array<struct<prefix: long, n: long>>"),
                       "sketches").filter(F.col("n_words") >= window)
     firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("first"))
     owned = sketches.select("doc_id", "digest", "n_words").join(firsts, "digest")
     copies = owned.filter("doc_id > first").select("doc_id", F.lit(0).cast("long").alias("start"), F.col("n_words").alias("end"))
     searched = sketches.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(
-        "doc_id", F.explode("prefixes").alias("prefix"))
+        "doc_id", F.inline("prefixes"))
     shared = searched.groupBy("prefix").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                                            F.count(F.lit(1)).alias("n")).filter("low < high").select("prefix", "n")
-    wanted = searched.join(shared, "prefix").groupBy("doc_id").agg(
+                                            F.sum("n").alias("n")).filter("low < high").select("prefix", "n")
+    wanted = searched.drop("n").join(shared, "prefix").groupBy("doc_id").agg(
         F.collect_set(F.when(F.col("n") <= group_rows, F.col("prefix"))).alias("shared"),
         F.collect_set(F.when(F.col("n") > group_rows, F.col("prefix"))).alias("common"))
     suffixes = staged(map_batches(texts.join(wanted, "doc_id"), _suffixes(window),

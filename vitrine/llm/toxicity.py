@@ -16,7 +16,7 @@ from vitrine.llm.staging import map_batches, record_batch
 SAMPLE_ROWS = 4500  # labelled documents per fit, a third of them toxic where there are enough
 STRETCH = 8  # words whose vectors are averaged together
 BUCKETS = 1 << 18  # of character runs, by hash
-RARE = 10  # words that must share a subword for it to count
+RARE = 20  # uses that a subword needs in the sample to count
 DIMENSIONS = 4
 MEMO_WORDS = 500_000  # words whose values a task remembers before it starts afresh
 
@@ -85,10 +85,10 @@ class ToxicityModel:
         lengths = np.diff(np.r_[starts, len(tokens)])
         label = np.repeat(toxic, [len(_stretches(e - b)) for b, e in zip(begins, ends, strict=True)])
         weight = np.where(label, 0.5 / label.sum(), 0.5 / (~label).sum())  # both classes weigh the same
-        known = np.bincount(bags.grams, minlength=BUCKETS + 1) >= RARE
-        known[BUCKETS] = False
         uses = np.bincount(bags.grams, np.repeat(np.bincount(tokens, minlength=n_words), bags.sizes), BUCKETS + 1)
-        steady = known / np.sqrt(np.maximum(uses, 20))  # common subwords differ by chance: weigh slopes like z-scores
+        known = uses >= RARE
+        known[BUCKETS] = False
+        steady = known / np.sqrt(np.maximum(uses, 1))  # common subwords differ by chance: weigh slopes like z-scores
         vectors = np.random.default_rng(3).normal(0, 0.01, (BUCKETS + 1, DIMENSIONS)) * known[:, None]
         softmax = np.outer([-0.5, 0.5], np.ones(DIMENSIONS))
         pace, steepest = np.zeros_like(vectors), 0.0
