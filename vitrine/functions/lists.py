@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A bracketed, comma-separated list of single- or double-quoted strings.
+# Possessive repeats never go back, so lists of any length match without deep recursion.
 _QUOTED = r"""(?:'[^']*'|"[^"]*")"""
-_LIST_TEXT = rf"^\[\s*(?:{_QUOTED}\s*(?:,\s*{_QUOTED}\s*)*)?\]$"
+_LIST_TEXT = rf"\A\[\s*+(?:{_QUOTED}\s*+(?:,\s*+{_QUOTED}\s*+)*+)?+\]\z"
 
 
 def parse_quoted_list(col: Column | str) -> Column:

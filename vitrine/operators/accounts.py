@@ -9,7 +9,7 @@ from vitrine.functions.text import is_blank
 from vitrine.operators.ordering import assign_row_index, numeric_bucket
 
 # One '@' with non-empty parts on both sides and no (Unicode) white space.
-EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]+$"
+EMAIL_PATTERN = r"(?U)\A[^@\s]+@[^@\s]+\z"
 NAME_MIN, NAME_MAX = 2, 50
 ADDRESS_MAX = 200
 RULES = ("email", "first_name", "last_name", "address")

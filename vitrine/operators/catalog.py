@@ -25,7 +25,7 @@ CATALOG_COLUMNS = ("train_id", "asin", "title", "description", "brand", "image_u
 # label and the image shown when a product has none.
 DEFAULT_BRAND_LABEL = "Brand"
 DEFAULT_DESCRIPTION_LABEL = "No description available."
-DEFAULT_PLACEHOLDER_IMAGE = "https://axiomprint.com/icons/default-squre.jpg"
+DEFAULT_PLACEHOLDER_IMAGE = "https://example.com/images/no-image.jpg"
 
 WANTED_FEED_COLUMNS = ("asin", "title", "description", "brand", "image_url_high_res")
 

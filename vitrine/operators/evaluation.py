@@ -188,11 +188,11 @@ def mean_reciprocal_rank(queries: DataFrame, hits: DataFrame, truth: DataFrame,
 
 
 def catalog_coverage(hits: DataFrame, n_train: int | DataFrame, k: int = 50) -> DataFrame:
-    """Distinct items in any top k over (largest predicted index + 1) and over
-    the train catalog size; both 0 without hits."""
-    top = hits.filter(F.col("rank") <= k)
-    agg = top.agg(F.count_distinct("train_index").alias("d"), F.max("train_index").alias("mx"))
-    n = F.lit(n_train) if isinstance(n_train, int) else F.lit(None)
+    """Distinct items in any top k over (largest index of any hit + 1) and over
+    the train catalog, given as its size or its rows; both 0 without hits."""
+    agg = hits.agg(F.count_distinct(F.when(F.col("rank") <= k, F.col("train_index"))).alias("d"),
+                   F.max("train_index").alias("mx"))
+    n = F.lit(n_train if isinstance(n_train, int) else n_train.count())
     return agg.select(
         F.lit(k).cast("int").alias("k"),
         F.coalesce(F.try_divide(F.col("d"), F.col("mx") + 1), F.lit(0.0)).cast("double").alias("coverage"),

@@ -14,6 +14,10 @@ DEFAULT_WINDOW_MS = 60_000
 # Variant shapes of a valid view: exactly these keys, user as text or JSON null.
 VALID_SHAPES = ("OBJECT<productId: STRING, timestamp: BIGINT, userId: STRING>",
                 "OBJECT<productId: STRING, timestamp: BIGINT, userId: VOID>")
+# One flat JSON object and nothing after it; parsers stop at its end and miss what follows.
+ONE_OBJECT = r'(?s)\A\s*+\{(?:[^"{}\[\]]|"(?:[^"\\]|\\.)*+")*+\}\s*+\z'
+# Years 1 to 9999 in epoch milliseconds, the range of timestamps.
+MIN_MS, MAX_MS = -62_135_596_800_000, 253_402_300_799_999
 EVENT_SCHEMA = "userId STRING, productId STRING, timestamp BIGINT"
 
 
@@ -26,10 +30,13 @@ def _rejection_reason(value: F.Column) -> F.Column:
     """Why a message is not a valid view: malformed, missing_field or unknown_field."""
     var = F.try_parse_json(value)
     u_t, p_t, t_t = (_type_of(var, k) for k in EVENT_KEYS)
-    is_object = F.coalesce(F.schema_of_variant(var).startswith("OBJECT<"), F.lit(False))
+    schema = F.schema_of_variant(var)
+    is_object = F.coalesce(schema.startswith("OBJECT<"), F.lit(False))
     bad_type = (~u_t.isin("STRING", "VOID") | ~p_t.isin("STRING", "VOID")
                 | ~t_t.isin("BIGINT", "VOID"))
-    malformed = ~is_object | F.coalesce(bad_type, F.lit(False))
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))), F.lit(0)) == 1
+    flawed = schema.isin(*VALID_SHAPES)  # right keys and types, yet rejected: text follows or the time is out of range
+    malformed = ~is_object | ~alone | F.coalesce(bad_type | flawed, F.lit(False))
     missing = u_t.isNull() | p_t.isNull() | t_t.isNull() | (p_t == "VOID") | (t_t == "VOID")
     return F.when(malformed, "malformed").when(missing, "missing_field").otherwise("unknown_field")
 
@@ -39,7 +46,8 @@ def decode_view_events(messages: DataFrame, value_col: str = "msg_value") -> Dat
 
     A valid value is a JSON object with exactly ``userId`` (string or null),
     ``productId`` (string) and ``timestamp`` (integer epoch ms). Otherwise the
-    reason is ``malformed`` (not an object or a wrong type), ``missing_field``
+    reason is ``malformed`` (not one object and nothing else, a wrong type, or
+    a time outside the years 1 to 9999), ``missing_field``
     (absent key, or null product or timestamp) or ``unknown_field`` (an extra
     key), the first that applies.
 
@@ -50,9 +58,10 @@ def decode_view_events(messages: DataFrame, value_col: str = "msg_value") -> Dat
     """
     value = F.col(value_col)
     shaped = messages.withColumn("_shape", F.schema_of_variant(F.try_parse_json(value)))
-    ok = F.coalesce(F.col("_shape").isin(*VALID_SHAPES), F.lit(False))
-    flagged = (shaped.withColumn("accepted", ok)
-               .withColumn("_v", F.from_json(value, EVENT_SCHEMA))
+    ok = (F.col("_shape").isin(*VALID_SHAPES) & value.rlike(ONE_OBJECT)
+          & F.col("_v.timestamp").between(MIN_MS, MAX_MS))
+    flagged = (shaped.withColumn("_v", F.from_json(value, EVENT_SCHEMA))
+               .withColumn("accepted", F.coalesce(ok, F.lit(False)))
                .withColumn("reason", F.when(~F.col("accepted"), _rejection_reason(value))))
     acc = F.col("accepted")
     return (flagged
