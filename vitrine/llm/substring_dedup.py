@@ -129,15 +129,18 @@ def _suffixes(window: int):
                 words, prefix = text.split(), prefix.view(np.int64)
                 some = np.isin(prefix, shared)
                 for a, p in zip(at[some].tolist(), prefix[some].tolist(), strict=True):
-                    rows.append((p, b" ".join(words[max(0, a - span):a]), b" ".join(words[a:a + window]), doc_id, a))
+                    rows.append((p, b" ".join(words[max(0, a - span):a]), b" ".join(words[a:a + window]), doc_id, [a]))
                 starts = {w for a in at[np.isin(prefix, common)].tolist()
                           for w in range(max(0, a - span), min(a, len(words) - window) + 1)}
-                rows += [(None, None, _digest(words[w:w + window]), doc_id, w) for w in starts]
+                whole = defaultdict(list)  # a line repeated over and over has few different windows
+                for w in sorted(starts):
+                    whole[_digest(words[w:w + window])].append(w)
+                rows += [(None, None, digest, doc_id, at) for digest, at in whole.items()]
             if rows:
                 prefix, before, suffix, doc, at = zip(*rows, strict=True)
                 yield record_batch(prefix=pa.array(prefix, pa.int64()), before=pa.array(before, pa.binary()),
                                    suffix=pa.array(suffix, pa.binary()), doc_id=pa.array(doc, pa.int64()),
-                                   at=pa.array(at, pa.int64()))
+                                   at=pa.array(at, pa.list_(pa.int64())))
 
     return run
 
@@ -190,8 +193,8 @@ def _subtrees(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans(rows: pa.Table) -> pa.RecordBatch:
             doc, start, end = repeats(rows["before"].to_pylist(), rows["suffix"].to_pylist(), rows["doc_id"].to_numpy(),
-                                      rows["at"].to_numpy(), window)
-            return record_batch(doc_id=doc, start=start, end=end)
+                                      rows["at"].combine_chunks().flatten().to_numpy(), window)
+            return record_batch(doc_id=doc, starts=pa.array(start[:, None].tolist(), pa.list_(pa.int64())), length=end - start)
 
         held: pa.Table | None = None
         for batch in batches:
@@ -212,7 +215,8 @@ def _subtrees(window: int):
 def repeated_spans(docs: DataFrame, window: int = 50, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Spans of words in windows that also start in a document with a smaller ``doc_id``.
 
-    Returns the spans (``doc_id``, ``start``, ``end``; they may overlap). Of
+    Returns ``doc_id``, ``starts`` and ``length``: each span begins at one of the
+    starts and has ``length`` words. Spans may overlap. Of
     documents with the same words only the first is searched; the others
     repeat it whole.
     """
@@ -221,7 +225,8 @@ def repeated_spans(docs: DataFrame, window: int = 50, group_rows: int = GROUP_RO
                       "sketches").filter(F.col("n_words") >= window)
     firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("first"))
     owned = sketches.select("doc_id", "digest", "n_words").join(firsts, "digest")
-    copies = owned.filter("doc_id > first").select("doc_id", F.lit(0).cast("long").alias("start"), F.col("n_words").alias("end"))
+    copies = owned.filter("doc_id > first").select(
+        "doc_id", F.array(F.lit(0).cast("long")).alias("starts"), F.col("n_words").alias("length"))
     searched = sketches.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(
         "doc_id", F.inline("prefixes"))
     shared = searched.groupBy("prefix").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
@@ -230,21 +235,21 @@ def repeated_spans(docs: DataFrame, window: int = 50, group_rows: int = GROUP_RO
         F.collect_set(F.when(F.col("n") <= group_rows, F.col("prefix"))).alias("shared"),
         F.collect_set(F.when(F.col("n") > group_rows, F.col("prefix"))).alias("common"))
     suffixes = staged(map_batches(texts.join(wanted, "doc_id"), _suffixes(window),
-                                  "prefix long, before binary, suffix binary, doc_id long, at long"), "suffixes")
+                                  "prefix long, before binary, suffix binary, doc_id long, at array<long>"), "suffixes")
     grouped = suffixes.filter("prefix is not null").repartition("prefix").sortWithinPartitions("prefix")
-    spans = map_batches(grouped, _subtrees(window), "doc_id long, start long, end long")
+    spans = map_batches(grouped, _subtrees(window), "doc_id long, starts array<long>, length long")
     full = suffixes.filter("prefix is null").select("suffix", "doc_id", "at")
     owners = full.groupBy("suffix").agg(F.min("doc_id").alias("owner"))
     whole = full.join(owners, "suffix").filter("doc_id > owner").select(
-        "doc_id", F.col("at").alias("start"), (F.col("at") + window).alias("end"))
+        "doc_id", F.col("at").alias("starts"), F.lit(window).cast("long").alias("length"))
     return spans.union(whole).union(copies)
 
 
 def _without(words: list[bytes], spans: list[dict]) -> list[bytes]:
     kept, end = [], 0
-    for span in sorted(spans, key=lambda x: x["start"]):
-        kept += words[end:max(end, span["start"])]
-        end = max(end, span["end"])
+    for start, length in sorted((start, span["length"]) for span in spans for start in span["starts"]):
+        kept += words[end:max(end, start)]
+        end = max(end, start + length)
     return kept + words[end:]
 
 
@@ -271,6 +276,6 @@ def remove_repeats(docs: DataFrame, window: int = 50, group_rows: int = GROUP_RO
     document and must hold one text. Other columns are not read.
     """
     spans = repeated_spans(docs, window, group_rows).groupBy("doc_id").agg(
-        F.collect_set(F.struct("start", "end")).alias("spans"))
+        F.collect_set(F.struct("starts", "length")).alias("spans"))
     rows = docs.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id", "left")
     return map_batches(rows, _cut, "doc_id long, n_words long, n_removed long, kept string")
