@@ -6,12 +6,15 @@ import re
 
 import numpy as np
 import pandas as pd
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from vitrine.operators import browse as B
 from vitrine.operators import evaluation as V
 from vitrine.operators import index as X
-from vitrine.plans import retrieval
+from vitrine.operators.search import exact_top_k
+from vitrine.plans import retrieval, views
 
 
 def _random_items(spark, n: int, dim: int, seed: int):
@@ -102,7 +105,6 @@ def test_page_requests(spark):
 def test_indexed_recommendations_equal_exact_when_probing_all_cells(spark, sf0001):
     from vitrine.operators import recommend as R
     from vitrine.operators.vectors import unit_vectors_per_product
-    from vitrine.plans import views
     counts = views.window_counts(spark, sf0001)
     vectors = views.vectors(spark, sf0001)
     units = unit_vectors_per_product(vectors)
@@ -115,3 +117,21 @@ def test_indexed_recommendations_equal_exact_when_probing_all_cells(spark, sf000
     assert sorted(map(tuple, probed)) == sorted(map(tuple, exact))
     fewer = R.ranked_window_recommendations(counts, vectors, 20, (indexed, centroids), 2)
     assert fewer.groupBy("user_id", "window_start").count().agg(F.max("count")).first()[0] <= 20
+
+
+def test_ties_leave_k_items_per_block(spark):
+    items = spark.createDataFrame([(f"P{i:03d}", [1.0, 0.0]) for i in range(300)], "product_id string, vector array<double>")
+    queries = spark.createDataFrame([(1, [0.0, 0.0]), (2, [1.0, 0.0])], "query_id int, vector array<double>")
+    hits = exact_top_k(queries, items, 5, q_id="query_id", i_id="product_id", q_cols=["query_id"],
+                       i_cols=["product_id"], tie=[F.col("product_id")], rank=False)
+    assert sorted((r.query_id, r.product_id) for r in hits.collect()) == [
+        (q, f"P{i:03d}") for q in (1, 2) for i in range(5)]
+
+
+def test_saved_index_gives_exact_recommendations_when_all_cells_are_searched(spark, sf0001, tmp_path):
+    retrieval.build_vector_index(spark, sf0001, nlist=8, out_dir=str(tmp_path))
+    saved = views.recommend_from_saved_index(spark, sf0001, str(tmp_path), nprobe=8)
+    exact = views.recommend_for_profiles(spark, sf0001).select(*saved.columns)
+    assert sorted(map(str, saved.collect())) == sorted(map(str, exact.collect()))
+    with pytest.raises(AnalysisException):
+        views.recommend_from_saved_index(spark, sf0001, str(tmp_path / "none"))

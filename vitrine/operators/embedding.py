@@ -72,7 +72,9 @@ def onnx_sentence_encoder(model_path: str, tokenizer_path: str, max_length: int
     """Factory for a sentence-transformer exported to ONNX (mean pooling).
 
     Needs ``onnxruntime`` and ``tokenizers``; the files must be readable on
-    every executor. Returns the factory that ``embed_text`` expects.
+    every executor. A text longer than ``max_length`` tokens is encoded in
+    pieces, and all its tokens are pooled. Returns the factory that
+    ``embed_text`` expects.
     """
 
     def factory():
@@ -86,7 +88,14 @@ def onnx_sentence_encoder(model_path: str, tokenizer_path: str, max_length: int
         names = {i.name for i in session.get_inputs()}
 
         def predict(texts: np.ndarray) -> np.ndarray:
-            enc = tok.encode_batch([str(t) for t in texts])
+            pieces = [[e, *e.overflowing] for e in tok.encode_batch([str(t) for t in texts])]
+            flat = [e for text in pieces for e in text]
+            parts = [token_sums(flat[i:i + BATCH_SIZE]) for i in range(0, len(flat), BATCH_SIZE)]
+            starts = np.cumsum([0, *map(len, pieces[:-1])])
+            sums, sizes = (np.add.reduceat(np.concatenate(p), starts) for p in zip(*parts, strict=True))
+            return (sums / np.maximum(sizes, 1e-9)).astype(np.float32)
+
+        def token_sums(enc: list) -> tuple[np.ndarray, np.ndarray]:
             ids = np.array([e.ids for e in enc], dtype=np.int64)
             mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
             feeds = {"input_ids": ids, "attention_mask": mask}
@@ -94,8 +103,7 @@ def onnx_sentence_encoder(model_path: str, tokenizer_path: str, max_length: int
                 feeds["token_type_ids"] = np.zeros_like(ids)
             hidden = session.run(None, feeds)[0]
             weights = mask[..., None].astype(np.float32)
-            pooled = (hidden * weights).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-9)
-            return pooled.astype(np.float32)
+            return (hidden * weights).sum(axis=1), weights.sum(axis=1)
 
         return predict
 

@@ -29,7 +29,7 @@ ITEM_BLOCK_ROWS = 16384
 # Queries scored at once inside a block, to bound the score matrix in memory.
 CHUNK_ROWS = 512
 # Scores are ranked after rounding to 6 decimals; candidates this close to the
-# k-th best raw score may tie with it after rounding and are kept.
+# k-th best raw score may tie with it after rounding and compete by their id.
 ROUND_DECIMALS = 6
 TIE_MARGIN = 2e-6
 
@@ -63,7 +63,7 @@ def _conform(pdf: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
 
 def _block_scorer(k: int, q_cols: Sequence[str], i_cols: Sequence[str], extra_col: str | None,
                   schema: T.StructType):
-    """Per co-group: top ``k`` (+ extra) items per query, ties kept."""
+    """Per co-group: top ``k`` (+ extra) items per query by rounded score, ties by the first item column."""
 
     def score(q: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         return _conform(_score(q, items), schema)
@@ -74,6 +74,8 @@ def _block_scorer(k: int, q_cols: Sequence[str], i_cols: Sequence[str], extra_co
             return pd.DataFrame({c: [] for c in out_cols})
         mat = _stack(items["_ivec"])
         n_items = mat.shape[0]
+        place = np.empty(n_items, dtype=np.int64)
+        place[np.argsort(items[i_cols[0]].to_numpy(), kind="stable")] = np.arange(n_items)
         want = np.full(len(q), k, dtype=np.int64)
         if extra_col:
             want = want + q[extra_col].fillna(0).to_numpy(dtype=np.int64)
@@ -92,10 +94,16 @@ def _block_scorer(k: int, q_cols: Sequence[str], i_cols: Sequence[str], extra_co
             else:
                 keep = np.ones_like(scores, dtype=bool)
             rows, cols = np.nonzero(keep)
+            rounded = np.round(scores[rows, cols], ROUND_DECIMALS)
+            order = np.lexsort((place[cols], -rounded, rows))
+            rows, cols, rounded = rows[order], cols[order], rounded[order]
+            first = np.searchsorted(rows, np.arange(len(qs)))
+            best = np.arange(len(rows)) - first[rows] < w[rows]
+            rows, cols, rounded = rows[best], cols[best], rounded[best]
             piece = qs.iloc[rows][list(q_cols)].reset_index(drop=True)
             ipart = items.iloc[cols][list(i_cols)].reset_index(drop=True)
             piece = pd.concat([piece, ipart], axis=1)
-            piece["score"] = scores[rows, cols]
+            piece["score"] = rounded
             pieces.append(piece)
         return pd.concat(pieces, ignore_index=True)
 
@@ -114,7 +122,8 @@ def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, *, block_key: Se
 
     Each query row meets every item row with the same block key. For every
     query the result holds its best ``k`` (plus ``extra_col``) items of each
-    block, with raw double scores; rank them with ``rank_hits``.
+    block and no more: scores are rounded, and ties go to the smaller value of
+    the first of ``i_cols``, the item's id. Rank them with ``rank_hits``.
     """
     qsel = [*block_key, *[c for c in q_cols if c not in block_key]]
     isel = [*block_key, *[c for c in i_cols if c not in block_key]]
@@ -155,7 +164,6 @@ def exact_top_k(queries: DataFrame, items: DataFrame, k: int, *, q_id: str | Seq
           .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))))
     cand = blocked_top_k(qb, ib, k, block_key=["_qb", "_ib"], q_cols=q_cols, i_cols=i_cols,
                          q_vec=q_vec, i_vec=i_vec, extra_col=extra_col)
-    cand = cand.withColumn("score", F.round("score", ROUND_DECIMALS))
     if not rank:
         return cand
     return rank_hits(cand, q_keys, k, [F.desc("score"), *tie])

@@ -118,6 +118,25 @@ def apply_catalog_changes(spark: SparkSession, tables_dir: str, out_dir: str | N
     return spark.read.parquet(f"{out}/catalog")
 
 
+def refresh_product_vectors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per product, what the catalog changes mean for its stored vector.
+
+    Writes ``texts_to_embed`` and ``vectors_to_delete`` for the jobs that
+    carry it out; a replaced vector is in both.
+    """
+    out = output_dir(spark, out_dir, "vector-refresh")
+    before = serving_catalog(spark, tables_dir, True)
+    after, _ = C.apply_catalog_changes(before, read_table(spark, tables_dir, "catalog_changes"))
+    C.vectors_to_refresh(before, after, read_table(spark, tables_dir, "product_vectors")) \
+        .write.mode("overwrite").parquet(f"{out}/actions")
+    actions = spark.read.parquet(f"{out}/actions")
+    actions.filter(F.col("action").isin("add", "replace")).select("product_id", "text_content") \
+        .write.mode("overwrite").parquet(f"{out}/texts_to_embed")
+    actions.filter(F.col("action").isin("delete", "replace")).select("product_id") \
+        .write.mode("overwrite").parquet(f"{out}/vectors_to_delete")
+    return actions
+
+
 def products_without_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vec = read_table(spark, tables_dir, "product_vectors").select(F.col("product_id").alias("asin"))
     return serving_catalog(spark, tables_dir).join(vec, "asin", "left_anti").select("train_id", "asin", "title")
@@ -223,3 +242,18 @@ ORPHAN_VECTORS_SQL = f"""
 WITH {CATALOG_CTE}
 SELECT product_idx, product_id FROM product_vectors
 WHERE product_id NOT IN (SELECT asin FROM catalog)"""
+
+_TEXT_SQL = f"concat_ws(' ', {_part('title')}, {_part('description')}, {_part('brand')})"
+
+REFRESH_PRODUCT_VECTORS_SQL = f"""
+WITH old AS (SELECT asin, arg_min({_TEXT_SQL}, train_id) AS txt FROM ({PREPARE_CATALOG_SQL}) GROUP BY asin),
+new AS (SELECT asin, arg_min({_TEXT_SQL}, coalesce(train_id, 0)) AS txt FROM ({APPLY_CATALOG_CHANGES_SQL}) GROUP BY asin),
+present AS (SELECT * FROM new WHERE txt <> ''),
+stored AS (SELECT DISTINCT product_id FROM product_vectors),
+acted AS (
+  SELECT coalesce(p.asin, s.product_id) AS product_id, p.txt,
+         CASE WHEN s.product_id IS NULL THEN 'add' WHEN p.asin IS NULL THEN 'delete'
+              WHEN p.txt = o.txt THEN 'keep' ELSE 'replace' END AS action
+  FROM present p FULL JOIN stored s ON p.asin = s.product_id LEFT JOIN old o ON o.asin = p.asin
+)
+SELECT product_id, action, CASE WHEN action IN ('add', 'replace') THEN txt END AS text_content FROM acted"""

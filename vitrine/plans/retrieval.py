@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,7 +110,8 @@ def build_vector_index(spark: SparkSession, tables_dir: str, nlist: int = 128,
     """Every product with its unit vector and cell, written as the index.
 
     ``out_dir/vectors`` (partitioned by cell) and ``out_dir/centroids`` are
-    overwritten, so rebuilding into the same folder replaces the index.
+    overwritten, so rebuilding into the same folder replaces the index. The
+    files keep vectors in double precision for ``load_vector_index``.
     """
     from vitrine.operators import index as X
     from vitrine.plans.catalog import output_dir
@@ -117,11 +119,20 @@ def build_vector_index(spark: SparkSession, tables_dir: str, nlist: int = 128,
     it = items(spark, tables_dir).checkpoint(eager=True)
     centroids = X.fit_centroids(spark, it, nlist)
     indexed = X.assign_cells(spark, it, centroids).select(
-        "product_idx", "product_id", "brand", F.col("vector").cast("array<float>").alias("vector"),
-        F.col("cell_id").cast("int"))
+        "product_idx", "product_id", "brand", "vector", F.col("cell_id").cast("int"))
     indexed.write.mode("overwrite").partitionBy("cell_id").parquet(f"{out}/vectors")
     X.centroid_table(spark, centroids).write.mode("overwrite").parquet(f"{out}/centroids")
-    return spark.read.parquet(f"{out}/vectors").select(*indexed.columns)
+    return spark.read.parquet(f"{out}/vectors").select(*indexed.columns).withColumn(
+        "vector", F.col("vector").cast("array<float>"))
+
+
+def load_vector_index(spark: SparkSession, path: str) -> tuple[DataFrame, np.ndarray]:
+    """Items with their cells, and the centroid matrix (one row per cell), as ``build_vector_index`` wrote them.
+
+    Fails if there is no index at ``path``.
+    """
+    cells = spark.read.parquet(f"{path}/centroids").orderBy("cell_id").collect()
+    return spark.read.parquet(f"{path}/vectors"), np.array([c["centroid"] for c in cells], dtype=np.float64)
 
 
 def approx_neighbours(spark: SparkSession, tables_dir: str, k: int = 50, nprobe: int = 16,

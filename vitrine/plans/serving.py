@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import browse as B
+from vitrine.operators import insights
 from vitrine.operators import store as S
-from vitrine.plans.catalog import serving_catalog
+from vitrine.plans.catalog import output_dir, serving_catalog
 from vitrine.plans.sql_fragments import CATALOG_CTE
 from vitrine.sources.tables import read_table
 
@@ -256,3 +257,26 @@ SELECT s.request_id, s.account_id AS user_id, s.rank::INTEGER AS rank, s.origin,
        c.description, c.brand, c.image_url
 FROM (SELECT * FROM stored UNION ALL SELECT * FROM fallback) s
 JOIN catalog_asin c ON c.asin = s.product_id"""
+
+
+def served_list_clicks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per served list, whether its session went on to open one of the products.
+
+    Also writes the share of clicked lists per origin, to compare stored lists
+    with the random fallback.
+    """
+    out = output_dir(spark, out_dir, "list-clicks")
+    insights.served_list_clicks(read_table(spark, tables_dir, "served_lists"),
+                                read_table(spark, tables_dir, "product_opens")) \
+        .write.mode("overwrite").parquet(f"{out}/clicks")
+    clicks = spark.read.parquet(f"{out}/clicks")
+    insights.click_summary(clicks).write.mode("overwrite").parquet(f"{out}/summary")
+    return clicks
+
+
+SERVED_LIST_CLICKS_SQL = """
+SELECT serve_id, any_value(l.origin) AS origin, count(DISTINCT o.product_id) AS n_opened,
+       count(DISTINCT o.product_id) > 0 AS clicked
+FROM served_lists l LEFT JOIN product_opens o
+  ON o.session_id = l.session_id AND o.opened_at > l.served_at AND list_contains(l.product_ids, o.product_id)
+GROUP BY serve_id"""

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import events as E
+from vitrine.operators import insights
 from vitrine.operators import recommend as R
+from vitrine.operators.store import TTL_MS
 from vitrine.operators.vectors import attach_vectors as attach, taste_vectors as taste
+from vitrine.plans import retrieval
 from vitrine.plans.sql_fragments import CATALOG_CTE, DECODE_CTE, ITEMS_CTE, windows_cte
+from vitrine.session import new_run_dir
 from vitrine.sources.tables import read_table
 
 BACKFILL_WINDOW_MS = 7 * 24 * 3600 * 1000
@@ -58,7 +62,37 @@ def recommend_for_profiles(spark: SparkSession, tables_dir: str, k: int = R.DEFA
 
 
 def recommendation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.recommendation_counts(recommend_for_profiles(spark, tables_dir))
+    """How many products each user window is recommended."""
+    return R.expected_list_sizes(window_counts(spark, tables_dir), vectors(spark, tables_dir))
+
+
+def recommend_from_saved_index(spark: SparkSession, tables_dir: str, index_dir: str | None = None,
+                               k: int = R.DEFAULT_K, nprobe: int = 16) -> DataFrame:
+    """Recommendations from the ``nprobe`` closest cells of the index saved at ``index_dir``.
+
+    Nothing is learned again, and a folder without an index is an error.
+    Without ``index_dir`` an index of the stored vectors is built first.
+    """
+    if index_dir is None:
+        index_dir = new_run_dir(spark, "vector-index")
+        retrieval.build_vector_index(spark, tables_dir, out_dir=index_dir)
+    items, centroids = retrieval.load_vector_index(spark, index_dir)
+    recs = R.recommend_for_profiles(window_counts(spark, tables_dir), items, k, (items, centroids), nprobe,
+                                    candidates=items.select("product_id", "vector"))
+    return recs.select("user_id", "window_start", "recommendations")
+
+
+def backtest_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often products recommended after a window are viewed while the list lives."""
+    views = E.signed_in_views(messages(spark, tables_dir).select("msg_offset", "msg_value")).checkpoint()
+    counts = E.window_counts(E.anchored_windows(views)).checkpoint()
+    recs = R.recommend_for_profiles(counts, vectors(spark, tables_dir)).checkpoint()
+    return R.backtest_recommendations(recs, counts, views, TTL_MS)
+
+
+def also_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, the ten products most often viewed in the same user window."""
+    return insights.also_viewed_products(window_counts(spark, tables_dir))
 
 
 def backfill_recommendations(spark: SparkSession, tables_dir: str, size_ms: int = BACKFILL_WINDOW_MS,
@@ -173,6 +207,33 @@ RECOMMENDATION_COUNTS_SQL = f"""
 SELECT user_id, window_start, window_end, len(recommendations)::INTEGER AS n_recs
 FROM ({RECOMMEND_FOR_PROFILES_SQL})"""
 
+ALSO_VIEWED_PRODUCTS_SQL = f"""
+WITH {DECODE_CTE}, {windows_cte(E.DEFAULT_WINDOW_MS)},
+pairs AS (
+  SELECT a.product_id, b.product_id AS other_id, count(*) AS n_together
+  FROM wcounts a JOIN wcounts b USING (user_id, window_start) WHERE a.product_id <> b.product_id GROUP BY ALL
+)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY n_together DESC, other_id)::INTEGER AS rank,
+       other_id, n_together
+FROM pairs QUALIFY rank <= 10"""
+
+BACKTEST_RECOMMENDATIONS_SQL = f"""
+WITH {_recs_sql(E.DEFAULT_WINDOW_MS)},
+relevant AS (
+  SELECT DISTINCT w.user_id, w.window_start, s.product_id
+  FROM (SELECT DISTINCT user_id, window_start, window_end FROM wcounts) w
+  JOIN signed s ON s.user_id = w.user_id AND s.t >= w.window_end AND s.t < w.window_end + {TTL_MS}
+  ANTI JOIN wcounts c ON c.user_id = w.user_id AND c.window_start = w.window_start AND c.product_id = s.product_id
+),
+judged AS (
+  SELECT k, user_id, window_start, count(*) AS n, count(*) FILTER (WHERE r.rank <= k) AS hits
+  FROM relevant LEFT JOIN recs r USING (user_id, window_start, product_id), (SELECT unnest([5, 10, 20]) AS k)
+  GROUP BY ALL
+)
+SELECT k, count(n) AS n_lists, coalesce(avg((hits > 0)::INTEGER), 0) AS hit_rate,
+       coalesce(avg(hits / k), 0) AS precision, coalesce(avg(hits / n), 0) AS recall
+FROM (SELECT unnest([5, 10, 20]) AS k) LEFT JOIN judged USING (k) GROUP BY k"""
+
 BACKFILL_RECOMMENDATIONS_SQL = f"""
 WITH {_recs_sql(BACKFILL_WINDOW_MS)}
 SELECT user_id, window_start, rank::INTEGER AS rank, product_id, score FROM recs"""

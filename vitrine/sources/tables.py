@@ -28,7 +28,7 @@ PRODUCT_META_SCHEMA = T.StructType([
 ])
 
 TABLES = ("product_meta", "product_vectors", "view_messages", "app_users",
-          "signups", "rec_writes", "api_requests", "catalog_changes")
+          "signups", "rec_writes", "api_requests", "catalog_changes", "served_lists", "product_opens")
 
 
 def table_path(tables_dir: str, name: str) -> str:
