@@ -11,8 +11,9 @@ from vitrine.operators import events as E
 from vitrine.operators import recommend as R
 from vitrine.operators.store import store_recommendations
 from vitrine.session import new_run_dir
-from vitrine.sources.tables import read_table
+from vitrine.sources.tables import REC_WRITES_SCHEMA, read_table
 from vitrine.streaming import jobs as J
+from vitrine.streaming.store import maintain_store, read_current_lists
 
 
 def _split_topic(tables: str, parts: int) -> list:
@@ -95,3 +96,26 @@ def test_trending_stream_counts(spark, sf0001, tmp_path):
         n, u = got[(r.h, r.product_id)]
         assert n == r.n
         assert u == r.u if r.u < 10 else abs(u - r.u) <= 0.05 * r.u
+
+
+def _lists(spark, rows):
+    return spark.createDataFrame([(u, end - 60_000, end, recs) for u, end, recs in rows], REC_WRITES_SCHEMA)
+
+
+def test_store_ignores_order_replays_and_restarts(spark, tmp_path):
+    hour = 3_600_000
+    rows = [("a", 9 * hour, [("p", 0.5), ("q", 0.7), ("p", 0.9)]), ("a", 8 * hour, [("old", 1.0)]),
+            ("a", 10 * hour, []), ("b", 8 * hour, [("gone", 1.0)]), ("c", 8 * hour + 1, [("y", 0.5), ("x", 0.5)])]
+    for name, order in (("forward", rows), ("backward", rows[::-1] + rows[:2])):
+        source, store = str(tmp_path / name / "lists"), f"file://{tmp_path}/{name}/store"
+        run = dict(store_dir=store, checkpoint_dir=str(tmp_path / name / "checkpoint"), max_files_per_trigger=1)
+        for half in (order[:3], order[3:]):
+            for row in half:
+                _lists(spark, [row]).coalesce(1).write.mode("append").parquet(source)
+            maintain_store(spark, source, **run)
+        kept = {r.user_id: [tuple(x) for x in r.recommendations] for r in read_current_lists(spark, store).collect()}
+        assert {u: [p for p, _ in recs] for u, recs in kept.items()} == {"a": ["p", "q"], "c": ["x", "y"]}
+
+
+def test_store_without_lists_is_empty(spark, tmp_path):
+    assert read_current_lists(spark, str(tmp_path / "none")).count() == 0

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import catalog as C
-from vitrine.plans.sql_fragments import CATALOG_CTE, image_list_sql, sql_text, strip_sql
+from vitrine.operators import listings
+from vitrine.plans.sql_fragments import CATALOG_CTE, SPACE_RE, image_list_sql, sql_text, strip_sql
 from vitrine.sources.tables import read_table
 
 
@@ -137,6 +138,11 @@ def refresh_product_vectors(spark: SparkSession, tables_dir: str, out_dir: str |
     return actions
 
 
+def near_duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog listings in groups of nearly the same title, such as one item in several sizes."""
+    return listings.near_duplicate_listings(serving_catalog(spark, tables_dir))
+
+
 def products_without_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vec = read_table(spark, tables_dir, "product_vectors").select(F.col("product_id").alias("asin"))
     return serving_catalog(spark, tables_dir).join(vec, "asin", "left_anti").select("train_id", "asin", "title")
@@ -243,6 +249,22 @@ WITH {CATALOG_CTE}
 SELECT product_idx, product_id FROM product_vectors
 WHERE product_id NOT IN (SELECT asin FROM catalog)"""
 
+NEAR_DUPLICATE_LISTINGS_SQL = f"""
+WITH RECURSIVE {CATALOG_CTE},
+worded AS (
+  SELECT train_id, asin, list_distinct(list_filter(
+           string_split_regex(lower(title), {sql_text(SPACE_RE)}), lambda w: w <> '')) AS words
+  FROM catalog WHERE title IS NOT NULL
+),
+alike AS (
+  SELECT a.train_id AS a, b.train_id AS b FROM worded a JOIN worded b ON a.train_id <> b.train_id
+  WHERE len(a.words) > 0 AND 9 * len(list_intersect(a.words, b.words)) >= 4 * (len(a.words) + len(b.words))
+),
+reached AS (SELECT a, b FROM alike UNION SELECT r.a, l.b FROM reached r JOIN alike l ON l.a = r.b),
+grouped AS (SELECT a AS train_id, least(a, min(b)) AS group_id FROM reached GROUP BY a)
+SELECT train_id, asin, group_id, count(*) OVER (PARTITION BY group_id) AS group_size
+FROM grouped JOIN worded USING (train_id)"""
+
 _TEXT_SQL = f"concat_ws(' ', {_part('title')}, {_part('description')}, {_part('brand')})"
 
 REFRESH_PRODUCT_VECTORS_SQL = f"""

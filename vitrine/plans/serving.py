@@ -165,6 +165,10 @@ SELECT l.user_id, make_timestamp(l.window_end * 1000) AS written_at,
 FROM latest l JOIN ranked_all r ON r.user_id = l.user_id AND r.window_end = l.window_end
 GROUP BY l.user_id, l.window_end"""
 
+MAINTAIN_RECOMMENDATION_STORE_SQL = f"""
+SELECT * FROM ({STORE_RECOMMENDATIONS_SQL})
+WHERE expires_at > (SELECT make_timestamp(max(window_end) * 1000) FROM rec_writes)"""
+
 LIVE_RECOMMENDATIONS_SQL = f"""
 WITH {_RECS_CTE}, {_live_cte(_AS_OF_MS)}
 SELECT l.user_id, make_timestamp(l.window_end * 1000) AS written_at,

@@ -14,8 +14,9 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
 
 
-# Leading / trailing Unicode white space, in RE2 syntax.
-STRIP_RE = r"^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$"
+# Unicode white space, anywhere and leading or trailing, in RE2 syntax.
+SPACE_RE = r"[\s\pZ\x{85}]+"
+STRIP_RE = rf"^{SPACE_RE}|{SPACE_RE}$"
 QUOTED_RE = "'[^']*'|\"[^\"]*\""
 LIST_RE = r"""^\[\s*(?:(?:'[^']*'|"[^"]*")\s*(?:,\s*(?:'[^']*'|"[^"]*")\s*)*)?\]$"""
 
@@ -52,7 +53,7 @@ catalog_asin AS (
 # Valid views decoded from the topic, with the reason for every rejected message.
 DECODE_CTE = """
 msg_types AS (
-  SELECT msg_offset, msg_value AS v,
+  SELECT msg_offset, msg_ts, msg_value AS v,
          CASE WHEN coalesce(json_valid(msg_value), false) THEN json_type(msg_value) = 'OBJECT'
               ELSE false END AS is_obj
   FROM view_messages
@@ -66,7 +67,7 @@ msg_fields AS (
   FROM msg_types
 ),
 decoded AS (
-  SELECT msg_offset,
+  SELECT msg_offset, msg_ts,
     CASE
       WHEN NOT is_obj
         OR (u_t IS NOT NULL AND u_t NOT IN ('VARCHAR', 'NULL'))
@@ -85,15 +86,15 @@ decoded AS (
 views AS (
   SELECT msg_offset, json_extract_string(v, '$.userId') AS user_id,
          json_extract_string(v, '$.productId') AS product_id,
-         json_extract_string(v, '$.timestamp')::BIGINT AS t
+         json_extract_string(v, '$.timestamp')::BIGINT AS t, epoch_ms(msg_ts) AS arrived
   FROM decoded WHERE reason IS NULL
 )"""
 
 
-def windows_cte(size_ms: int) -> str:
-    """Anchored windows of signed-in views and their per-product counts."""
+def windows_cte(size_ms: int, clock: str = "t") -> str:
+    """Anchored windows of signed-in views, by ``clock``, and their per-product counts."""
     return f"""
-signed AS (SELECT * FROM views WHERE user_id IS NOT NULL),
+signed AS (SELECT * REPLACE ({clock} AS t) FROM views WHERE user_id IS NOT NULL),
 anchored AS (
   SELECT s.*, a.t0 + ((s.t - a.t0) // {size_ms}) * {size_ms} AS window_start
   FROM signed s JOIN (SELECT user_id, min(t) AS t0 FROM signed GROUP BY user_id) a USING (user_id)

@@ -95,6 +95,11 @@ def also_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.also_viewed_products(window_counts(spark, tables_dir))
 
 
+def collaborative_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, the twenty unseen products that others view together with what the user viewed."""
+    return insights.collaborative_recommendations(window_counts(spark, tables_dir).checkpoint())
+
+
 def backfill_recommendations(spark: SparkSession, tables_dir: str, size_ms: int = BACKFILL_WINDOW_MS,
                              k: int = R.DEFAULT_K) -> DataFrame:
     """Long form: per user window of ``size_ms``, the best ``k`` unseen products."""
@@ -169,13 +174,18 @@ WITH {DECODE_CTE}, {windows_cte(E.DEFAULT_WINDOW_MS)}
 SELECT msg_offset, user_id, product_id, t, window_start, window_start + {E.DEFAULT_WINDOW_MS} AS window_end
 FROM anchored"""
 
-VIEW_PROFILES_SQL = f"""
-WITH {DECODE_CTE}, {windows_cte(E.DEFAULT_WINDOW_MS)}
+
+def _profiles_sql(clock: str) -> str:
+    return f"""
+WITH {DECODE_CTE}, {windows_cte(E.DEFAULT_WINDOW_MS, clock)}
 SELECT user_id, window_start, window_end,
        map_from_entries(list({{'k': product_id, 'v': view_count}})) AS viewed_products,
        sum(view_count)::BIGINT AS n_views
 FROM wcounts GROUP BY ALL"""
 
+
+VIEW_PROFILES_SQL = _profiles_sql("t")
+
 ATTACH_VECTORS_SQL = f"""
 WITH {DECODE_CTE}, {windows_cte(E.DEFAULT_WINDOW_MS)},
 first_vec AS (
@@ -217,6 +227,27 @@ SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY n_togethe
        other_id, n_together
 FROM pairs QUALIFY rank <= 10"""
 
+COLLABORATIVE_RECOMMENDATIONS_SQL = f"""
+WITH {DECODE_CTE}, {windows_cte(E.DEFAULT_WINDOW_MS)},
+sizes AS (SELECT product_id, count(*) AS n FROM wcounts GROUP BY ALL),
+pairs AS (
+  SELECT a.product_id, b.product_id AS other_id, count(*) AS n_together
+  FROM wcounts a JOIN wcounts b USING (user_id, window_start) WHERE a.product_id <> b.product_id GROUP BY ALL
+),
+near AS (
+  SELECT p.product_id, other_id, round(1e6 * n_together / sqrt(s.n * o.n))::BIGINT AS likeness
+  FROM pairs p JOIN sizes s ON s.product_id = p.product_id JOIN sizes o ON o.product_id = p.other_id
+  QUALIFY row_number() OVER (PARTITION BY p.product_id ORDER BY likeness DESC, other_id) <= {insights.NEIGHBOURS}
+),
+seen AS (SELECT user_id, product_id, sum(view_count)::BIGINT AS n FROM wcounts GROUP BY ALL),
+scored AS (
+  SELECT user_id, other_id AS product_id, sum(n * likeness)::BIGINT / 1e6 AS score
+  FROM seen JOIN near USING (product_id) GROUP BY ALL
+)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id)::INTEGER AS rank,
+       product_id, score
+FROM scored ANTI JOIN seen USING (user_id, product_id) QUALIFY rank <= {R.DEFAULT_K}"""
+
 BACKTEST_RECOMMENDATIONS_SQL = f"""
 WITH {_recs_sql(E.DEFAULT_WINDOW_MS)},
 relevant AS (
@@ -257,6 +288,7 @@ WITH {DECODE_CTE}
 SELECT msg_offset, user_id, product_id, make_timestamp(t * 1000) AS ts FROM views"""
 
 STREAM_VIEW_PROFILES_SQL = VIEW_PROFILES_SQL
+STREAM_PROFILES_BY_ARRIVAL_SQL = _profiles_sql("arrived")
 
 
 def brand_view_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,16 @@ PRODUCT_META_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType()),
 ])
 
+REC_WRITES_SCHEMA = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("window_start", T.LongType()),
+    T.StructField("window_end", T.LongType()),
+    T.StructField("recommendations", T.ArrayType(T.StructType([
+        T.StructField("product_id", T.StringType()),
+        T.StructField("score", T.FloatType()),
+    ]))),
+])
+
 TABLES = ("product_meta", "product_vectors", "view_messages", "app_users",
           "signups", "rec_writes", "api_requests", "catalog_changes", "served_lists", "product_opens")
 
