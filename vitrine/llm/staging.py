@@ -1,4 +1,4 @@
-"""Shared pieces of the training-data operators: staged tables and text columns."""
+"""Shared pieces of the training-data operators: Arrow batches and text columns."""
 
 from __future__ import annotations
 
@@ -7,18 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vitrine.session import new_run_dir, ship_package
-
-
-def staged(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    This cuts the lineage, so that later jobs neither repeat the work nor
-    depend on executors that have gone meanwhile.
-    """
-    path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from vitrine.session import ship_package
 
 
 def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
