@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter, defaultdict
+from math import sqrt
+
 import pytest
 from pyspark.sql import functions as F
 
 from vitrine.operators import evaluation as V
 from vitrine.operators import events as E
+from vitrine.operators import insights
 from vitrine.operators import recommend as R
 from vitrine.operators import store as S
 from vitrine.operators.ordering import assign_row_index, numeric_bucket
@@ -182,3 +187,40 @@ def test_register_users_double_submits(spark):
                    3: ("accepted", None, 11), 4: ("rejected", "email_taken", None),
                    5: ("rejected", "invalid", None), 6: ("rejected", "invalid", None),
                    7: ("rejected", "invalid", None), 8: ("rejected", "invalid", None)}
+
+
+def _collaborative_lists(rows, k):
+    """Each user's list over all pairs of products viewed together."""
+    windows, sizes, seen = defaultdict(set), Counter(), defaultdict(Counter)
+    for user, start, product, n in rows:
+        windows[user, start].add(product)
+        sizes[product] += 1
+        seen[user][product] += n
+    together = defaultdict(Counter)
+    for products in windows.values():
+        for p in products:
+            together[p].update(products - {p})
+    lists = {}
+    for user, viewed in seen.items():
+        points = Counter()
+        for p, n in viewed.items():
+            for other, both in together[p].items():
+                points[other] += n * round(1e6 * both / sqrt(sizes[p] * sizes[other]))
+        found = sorted((-x, p) for p, x in points.items() if p not in viewed)[:k]
+        lists |= {(user, i): (p, -x / 1e6) for i, (x, p) in enumerate(found, 1)}
+    return lists
+
+
+@pytest.mark.parametrize("neighbours", [1, 6, 1000])
+def test_collaborative_lists_count_all_products_viewed_together(spark, neighbours):
+    rng = random.Random(5)  # made-up views: two products that most windows hold, and many that few do
+    rows = []
+    for user in range(60):
+        for start in range(rng.randint(1, 3)):
+            products = {f"p{rng.randrange(80):02}" for _ in range(rng.randint(1, 4))}
+            products |= {hot for hot, share in (("p40", 0.8), ("p07", 0.3)) if rng.random() < share}
+            rows += [(f"u{user}", start, p, rng.randint(1, 3)) for p in sorted(products)]
+    counts = spark.createDataFrame(rows, "user_id string, window_start long, product_id string, view_count long")
+    got = insights.collaborative_recommendations(counts, k=5, neighbours=neighbours).collect()
+    assert {(r.user_id, r.rank): (r.product_id, r.score) for r in got} == _collaborative_lists(rows, 5)
+    assert len(got) == len({(r.user_id, r.rank) for r in got})

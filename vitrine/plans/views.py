@@ -234,15 +234,14 @@ pairs AS (
   SELECT a.product_id, b.product_id AS other_id, count(*) AS n_together
   FROM wcounts a JOIN wcounts b USING (user_id, window_start) WHERE a.product_id <> b.product_id GROUP BY ALL
 ),
-near AS (
+alike AS (
   SELECT p.product_id, other_id, round(1e6 * n_together / sqrt(s.n * o.n))::BIGINT AS likeness
   FROM pairs p JOIN sizes s ON s.product_id = p.product_id JOIN sizes o ON o.product_id = p.other_id
-  QUALIFY row_number() OVER (PARTITION BY p.product_id ORDER BY likeness DESC, other_id) <= {insights.NEIGHBOURS}
 ),
 seen AS (SELECT user_id, product_id, sum(view_count)::BIGINT AS n FROM wcounts GROUP BY ALL),
 scored AS (
   SELECT user_id, other_id AS product_id, sum(n * likeness)::BIGINT / 1e6 AS score
-  FROM seen JOIN near USING (product_id) GROUP BY ALL
+  FROM seen JOIN alike USING (product_id) GROUP BY ALL
 )
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id)::INTEGER AS rank,
        product_id, score
