@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 import xxhash
 
+import corpus_pipeline
 from vitrine.llm import (
     byte_bpe,
     exact_dedup,
@@ -110,6 +111,18 @@ def test_fingerprints_and_groups_match_brute_force(spark, texts):
         ((i, f"{p:016x}", label[i]) for i, p in enumerate(prints)), key=repr)
 
 
+def test_pipeline_keeps_one_copy_also_with_null_and_repeated_ids(spark):
+    long = " ".join(f"w{i}" for i in range(300))
+    docs = [(None, "only without id"), (None, "only without id"), (None, "a text"), (3, "a text"), (7, "a text"),
+            (7, "a text"), (7, "another text of the same id"), (None, long), (5, long), (5, long), (9, "x y z")]
+    df = spark.createDataFrame([(i, t, n) for n, (i, t) in enumerate(docs)], "doc_id long, text string, n long").repartition(3)
+    for stage, stays in ((corpus_pipeline.drop_exact_copies, 7), (corpus_pipeline.drop_near_duplicates, 3)):
+        found = stage(spark, df, "")
+        assert found.columns == df.columns
+        assert rows(found, "doc_id", "text") == sorted(
+            [(None, "only without id"), (stays, "a text"), (7, "another text of the same id"), (5, long), (9, "x y z")], key=repr)
+
+
 @pytest.mark.parametrize("limit", [2, 4096])
 def test_masks_lose_no_link(spark, limit):
     rng = random.Random(2)
