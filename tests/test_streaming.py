@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import os
+from collections import Counter
+from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.oracle import rows_of_spark
 from vitrine.operators import events as E
 from vitrine.operators import recommend as R
+from vitrine.operators.events import MAX_MS
 from vitrine.operators.store import store_recommendations
 from vitrine.session import new_run_dir
-from vitrine.sources.tables import REC_WRITES_SCHEMA, read_table
+from vitrine.sources.tables import REC_WRITES_SCHEMA, VIEW_MESSAGES_SCHEMA, read_table
 from vitrine.streaming import jobs as J
 from vitrine.streaming.store import maintain_store, read_current_lists
 
@@ -98,6 +103,44 @@ def test_trending_stream_counts(spark, sf0001, tmp_path):
         assert u == r.u if r.u < 10 else abs(u - r.u) <= 0.05 * r.u
 
 
+def _land_views(spark, source, views):
+    """One file per view of (user, product, ms), all made up for the test and arriving in 2024, a second apart."""
+    for i, (user, product, t) in enumerate(views):
+        value = json.dumps({"userId": user, "productId": product, "timestamp": t})
+        arrived = datetime.fromtimestamp(1_704_067_200 + i, UTC)
+        spark.createDataFrame([(i, 0, product, value, arrived)], VIEW_MESSAGES_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(source)
+
+
+DAY = 86_400_000
+NOW = 1_704_067_200_000
+# A view in the year 9999 comes first; the others are of the day, of 1970 and of 1938.
+ODD_TIMES = [("a", "p", MAX_MS), ("a", "p", NOW), ("b", "q", NOW), ("a", "q", NOW + 1), ("b", "q", 5 * DAY),
+             ("c", "q", -1_000_000_000_000), ("c", "p", -999_999_999_999)]
+
+
+@pytest.mark.parametrize("files", [1, None])
+def test_views_of_any_date_count_in_profiles(spark, tmp_path, files):
+    source, out = str(tmp_path / "topic"), new_run_dir(spark, "test-dates")
+    _land_views(spark, source, ODD_TIMES)
+    J.view_profiles_stream(spark, source, out, max_files_per_trigger=files)
+    views = E.signed_in_views(spark.read.parquet(source))
+    want = E.view_profiles(E.window_counts(E.anchored_windows(views, 60_000)))
+    assert sorted(rows_of_spark(spark.read.parquet(f"{out}/profiles"))) == sorted(rows_of_spark(want))
+
+
+@pytest.mark.parametrize("lateness", [None, DAY])
+def test_a_view_in_the_future_makes_no_other_late_for_the_board(spark, tmp_path, lateness):
+    source, out = str(tmp_path / "topic"), new_run_dir(spark, "test-board-dates")
+    views = ODD_TIMES if lateness is None else [*ODD_TIMES[:4], ("b", "p", NOW - 3 * DAY)]
+    _land_views(spark, source, views)
+    J.trending_stream(spark, source, out, max_files_per_trigger=1, lateness_ms=lateness)
+    got = Counter({(r.hour, r.product_id): r.view_count for r in J.read_trending(spark, out).selectExpr(
+        "unix_millis(hour_start) div 3600000 as hour", "product_id", "view_count").collect()})
+    late = 0 if lateness is None else 1
+    assert got == Counter((t // 3_600_000, p) for _, p, t in views[:len(views) - late])
+
+
 def _lists(spark, rows):
     return spark.createDataFrame([(u, end - 60_000, end, recs) for u, end, recs in rows], REC_WRITES_SCHEMA)
 
