@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from vitrine.llm import (
     byte_bpe,
     exact_dedup,
     languages,
+    manifest,
     mixing,
     sharding,
     simhash,
@@ -101,3 +103,15 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document that a mix of all sources by weight takes."""
     plan = mixing.plan_mixture(read_table(spark, tables_dir, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+
+
+def verify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proof of every document, and whether it still leads to the root after a fifth of them lost their capitals."""
+    docs = read_table(spark, tables_dir, "documents")
+    digest = lambda text: manifest.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = docs.select("doc_id", "source", digest(F.col("text")).alias("leaf"),
+                         F.when(_fold(5) == 0, digest(lowered)).alias("changed"))
+    proofs = manifest.prove_leaves(manifest.build_manifest(leaves.withColumn("claimed", F.coalesce("changed", "leaf"))))
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
