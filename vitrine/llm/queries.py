@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm import (
     byte_bpe,
+    collocations,
     exact_dedup,
     languages,
     manifest,
@@ -115,3 +116,8 @@ def verify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     proofs = manifest.prove_leaves(manifest.build_manifest(leaves.withColumn("claimed", F.coalesce("changed", "leaf"))))
     return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root",
                          (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def find_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return collocations.mine_collocations(read_table(spark, tables_dir, "documents"), min_count=100, max_words=5, top=2000)
