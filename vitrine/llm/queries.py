@@ -15,6 +15,7 @@ from vitrine.llm import (
     languages,
     manifest,
     mixing,
+    quality,
     sharding,
     simhash,
     substring_dedup,
@@ -121,3 +122,11 @@ def verify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words keep together most."""
     return collocations.mine_collocations(read_table(spark, tables_dir, "documents"), min_count=100, max_words=5, top=2000)
+
+
+def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality figures of every document, and whether it is good enough by fixed limits and by likeness to good ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = quality.fit_quality(docs, read_table(spark, tables_dir, "labels").filter("quality = 1"))
+    return quality.judge_quality(docs, model).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
