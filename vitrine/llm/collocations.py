@@ -91,67 +91,65 @@ def _encode(docs: DataFrame, known: pa.Array, first: int) -> DataFrame:
 class PhraseTrie:
     """A double-array trie of phrases of ``n`` words, with one root per language.
 
-    The state that follows ``s`` on word ``w`` is ``t = base[s] + w``, if
+    A word's number is read as digits below ``DIGIT``, which keeps the arrays
+    dense. The state that follows ``s`` on digit ``d`` is ``t = base[s] + d``, if
     ``owner[t]`` is ``s``. ``phrase[t]`` is the number of the phrase ending there.
     """
 
+    DIGIT = 1024
+
     def __init__(self, langs: list[str], paths: np.ndarray):
         names, roots = np.unique(np.array(langs, dtype=object).astype(str), return_inverse=True)
         self.roots, self.n = {str(x): i for i, x in enumerate(names)}, paths.shape[1]
-        self.span = int(paths.max(initial=0)) + 1
-        size = max(4 * self.span, 2 * paths.size) + len(names)
-        self.base, self.owner = np.zeros(size, np.int32), np.full(size, -1, np.int32)
-        # Slots below ``span`` hold the roots or nothing, so no base is negative.
-        self.free = self.end = max(self.span, len(names))
+        self.places = [1]
+        while self.places[0] * self.DIGIT <= paths.max(initial=0):
+            self.places.insert(0, self.places[0] * self.DIGIT)
+        # The first slots hold the roots or nothing, so no base is negative.
+        self.free = self.end = max(self.DIGIT, len(names))
+        self.base, self.owner = np.zeros(2 * self.end, np.int32), np.full(2 * self.end, -1, np.int32)
         at = roots.astype(np.int64)
-        for words in paths.T:
-            edges, edge = np.unique(at * self.span + words, return_inverse=True)
-            parents, starts, counts = np.unique(edges // self.span, return_index=True, return_counts=True)
+        for digits in ((words // place) % self.DIGIT for words in paths.T for place in self.places):
+            edges, edge = np.unique(at * self.DIGIT + digits, return_inverse=True)
+            parents, starts, counts = np.unique(edges // self.DIGIT, return_index=True, return_counts=True)
             slots = np.empty(len(edges), np.int64)
             for i in np.argsort(-counts, kind="stable").tolist():
                 own = slice(starts[i], starts[i] + counts[i])
-                slots[own] = self._place(int(parents[i]), edges[own] % self.span)
+                slots[own] = self._place(int(parents[i]), edges[own] % self.DIGIT)
             at = slots[edge]
         self.phrase = np.full(len(self.owner), -1, np.int32)
         self.phrase[at] = np.arange(len(paths))
 
-    def _place(self, parent: int, words: np.ndarray) -> np.ndarray:
-        """Find free slots for the words that follow ``parent``: the first that fit, else at the end."""
+    def _place(self, parent: int, digits: np.ndarray) -> np.ndarray:
+        """Find free slots for the digits that follow ``parent``: the first that fit, else new ones at the end."""
+        if self.end + 2 * self.DIGIT > len(self.owner):
+            self.base = np.r_[self.base, np.zeros(len(self.base), np.int32)]
+            self.owner = np.r_[self.owner, np.full(len(self.owner), -1, np.int32)]
         while self.owner[self.free] >= 0:
             self.free += 1
-        slots, tries = words - words[0] + self.free, 0
-        while len(words) > 1 and (self._grow(slots[-1]) or (self.owner[slots] >= 0).any()):
+        slots, tries = digits - digits[0] + self.free, 1
+        while (self.owner[slots] >= 0).any():
+            slots = slots + 1 if tries < 100 else digits - digits[0] + self.end
             tries += 1
-            slots = slots + 1 if tries < 50 else words - words[0] + self.end
-        self._grow(slots[-1])
-        self.owner[slots], self.base[parent] = parent, slots[0] - words[0]
+        self.owner[slots], self.base[parent] = parent, slots[0] - digits[0]
         self.end = max(self.end, int(slots[-1]) + 1)
         return slots
 
-    def _grow(self, slot: int) -> None:
-        if slot + self.span + 1 >= len(self.owner):
-            more = len(self.owner) + self.span + 1
-            self.base = np.r_[self.base, np.zeros(more, np.int32)]
-            self.owner = np.r_[self.owner, np.full(more, -1, np.int32)]
-
     def find(self, langs: list[str], ids: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The word numbers of all texts in a row, and where in it phrases start, with their numbers."""
         words = np.frombuffer(b"".join(x.as_py() for x in ids), np.int32)
         sizes = pc.binary_length(ids).to_numpy(zero_copy_only=False) // 4
         states = np.repeat(np.array([self.roots.get(x, -1) for x in langs], np.int32), sizes)
-        places = np.flatnonzero((states >= 0) & (words >= 0))
-        states = states[places]
-        for level in range(self.n):
-            if level:  # the last place of a text is never a word's, so the next place exists
-                alive = words[places + level] >= 0
-                places, states = places[alive], states[alive]
-            word = words[places + level]
-            alive = word < self.span
-            places, states, word = places[alive], states[alive], word[alive]
-            after = self.base[states] + word
-            alive = self.owner[after] == states
-            places, states = places[alive], after[alive]
-        return words, places, self.phrase[states]
+        starts = np.flatnonzero(states >= 0)
+        states = states[starts]
+        for level in range(self.n):  # a text ends with -1, so the place after a word exists
+            word = words[starts + level]
+            alive = (word >= 0) & (word < self.places[0] * self.DIGIT)
+            for place in self.places:
+                starts, states, word = starts[alive], states[alive], word[alive]
+                after = self.base[states] + word // place % self.DIGIT
+                alive, states = self.owner[after] == states, after
+            starts, states = starts[alive], states[alive]
+        return words, starts, self.phrase[states]
 
 
 def _numbered(phrases: DataFrame) -> tuple[DataFrame, int]:
