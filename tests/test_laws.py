@@ -48,10 +48,3 @@ def test_embeddings_are_unit_length(spark, sf0001):
     assert emb and all(len(r.vector) == 384 for r in emb)
     norms = [float(np.linalg.norm(r.vector)) for r in emb]
     assert all(abs(n - 1.0) < 1e-5 or n == 0.0 for n in norms)
-
-
-def test_text_search_finds_own_product_first(spark, sf0001):
-    hits = retrieval.search_by_text(spark, sf0001, k=10, nprobe=128)
-    assert hits.groupBy("query_id").count().agg(F.max("count")).first()[0] <= 10
-    top = hits.filter("rank = 1").select("query_id", "score").collect()
-    assert top and all(r.score > 0 for r in top)

@@ -1,9 +1,7 @@
 """Text embedding: product text to fixed-length unit vectors.
 
-The default encoder is lexical and runs inside the JVM: an MLlib pipeline
-of tokenizer, feature hashing into ``dim`` buckets, IDF weights learned on
-the catalog, and L2 normalization. It captures shared words, not meaning,
-so it does not match a neural sentence encoder's retrieval quality.
+By default texts are encoded by word vectors learnt from them
+(``operators.word_vectors``), which needs no weights from outside.
 
 A neural encoder plugs in through ``predict_batch_udf``: pass a factory that
 returns ``predict(texts: np.ndarray) -> np.ndarray`` of shape (n, dim).
@@ -17,50 +15,31 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, RegexTokenizer
-from pyspark.ml.functions import predict_batch_udf, vector_to_array
+from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.operators.vectors import normalize_vectors
+from vitrine.operators.word_vectors import MEANING, SPELLING, encode_texts, fit_word_vectors
 from vitrine.session import ship_package
 
-DIM = 384
+DIM = MEANING + SPELLING
 BATCH_SIZE = 128
 MODEL_NAME = "all-MiniLM-L6-v2"
 
 
-def fit_hashing_encoder(texts: DataFrame, text_col: str = "text_content", dim: int = DIM) -> PipelineModel:
-    """Learn IDF weights of hashed word features over ``texts``."""
-    stages = [
-        RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=r"(?U)\W+", toLowercase=True),
-        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=dim),
-        IDF(inputCol="_tf", outputCol="_tfidf"),
-        Normalizer(inputCol="_tfidf", outputCol="_unit", p=2.0),
-    ]
-    return Pipeline(stages=stages).fit(texts.select(text_col))
-
-
-def encode_with(model: PipelineModel, df: DataFrame, text_col: str = "text_content",
-                out: str = "vector") -> DataFrame:
-    """Apply a fitted hashing encoder; adds ``out`` as ``array<float>``."""
-    encoded = model.transform(df)
-    return (encoded.withColumn(out, vector_to_array("_unit", "float32"))
-            .drop("_tokens", "_tf", "_tfidf", "_unit"))
-
-
 def embed_text(df: DataFrame, text_col: str = "text_content", out: str = "vector",
                encoder_factory: Callable[[], Callable[[np.ndarray], np.ndarray]] | None = None,
-               dim: int = DIM, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Embed ``text_col`` into unit vectors of length ``dim``.
+               batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Embed ``text_col`` into unit vectors.
 
-    Without ``encoder_factory`` the hashing encoder is fitted on ``df``
-    itself. With one, texts go to the model in batches of ``batch_size``.
+    Without ``encoder_factory`` word vectors are learnt from ``df`` itself and
+    texts get ``DIM`` dimensions. With one, texts go to the model in batches of
+    ``batch_size``.
     """
     if encoder_factory is None:
-        return encode_with(fit_hashing_encoder(df, text_col, dim), df, text_col, out)
+        return encode_texts(df, fit_word_vectors(df, text_col), text_col, out)
     ship_package(df.sparkSession)
     udf = predict_batch_udf(encoder_factory, return_type=T.ArrayType(T.FloatType()),
                             batch_size=batch_size, input_tensor_shapes=None)

@@ -6,7 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.text import is_blank
 from vitrine.operators import evaluation as V
+from vitrine.operators.catalog import drop_empty_text, product_text
 from vitrine.operators.search import exact_top_k
 from vitrine.operators.vectors import normalize_vectors as normalize
 from vitrine.plans.catalog import serving_catalog
@@ -155,8 +157,6 @@ def index_recall(spark: SparkSession, tables_dir: str, k: int = 50, nlist: int =
 
 def catalog_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog products with non-empty descriptive text."""
-    from vitrine.operators.catalog import drop_empty_text, product_text
-    from vitrine.plans.catalog import serving_catalog
     return drop_empty_text(product_text(serving_catalog(spark, tables_dir)))
 
 
@@ -170,26 +170,19 @@ def embed_text(spark: SparkSession, tables_dir: str, encoder_factory=None) -> Da
 
 def search_by_text(spark: SparkSession, tables_dir: str, k: int = 10, nprobe: int = 16,
                    nlist: int = 128) -> DataFrame:
-    """Free-text search: every catalog title as a query against an index of
-    the embedded text of the products stored in the vector collection."""
-    from vitrine.operators import embedding as M
+    """Free-text search: the ``k`` products nearest each text that was searched for or is a title."""
     from vitrine.operators import index as X
-    texts = catalog_texts(spark, tables_dir)
-    model = M.fit_hashing_encoder(texts)
-    stored = vectors(spark, tables_dir).groupBy("product_id").agg(F.min_by("brand", "product_idx").alias("brand"))
-    docs = texts.select("train_id", "asin", "text_content").join(
-        stored, F.col("asin") == F.col("product_id")).select(
-        F.col("train_id").alias("doc_id"), "product_id", "brand", "text_content")
-    index_items = M.encode_with(model, docs).checkpoint(eager=True)
-    centroids = X.fit_centroids(spark, index_items, nlist)
-    indexed = X.assign_cells(spark, index_items, centroids)
-    queries = serving_catalog(spark, tables_dir).filter(F.col("title").isNotNull()).select(
-        F.col("train_id").alias("query_id"), F.col("title").alias("text_content"))
-    q = M.encode_with(model, queries)
-    hits = X.approx_neighbours(spark, q, indexed, centroids, k, nprobe, q_id="query_id", i_id="doc_id",
-                               i_cols=("doc_id", "product_id", "brand"))
-    return hits.join(queries.withColumnRenamed("text_content", "query_text"), "query_id") \
-        .select("query_id", "query_text", F.col("rank").cast("int"), "product_id", "brand", "score")
+    from vitrine.operators.word_vectors import encode_texts, fit_word_vectors
+    catalog = serving_catalog(spark, tables_dir, True)
+    texts = drop_empty_text(product_text(catalog)).select("train_id", "asin", "text_content")
+    model = fit_word_vectors(texts)
+    items = encode_texts(texts, model).drop("text_content").checkpoint(eager=True)
+    searched = read_table(spark, tables_dir, "api_requests").filter("endpoint = 'search'").select("arg")
+    queries = catalog.select(F.col("title").alias("query_text")).union(searched).filter(~is_blank("query_text")).distinct()
+    centroids = X.fit_centroids(spark, items, nlist)
+    hits = X.approx_neighbours(spark, encode_texts(queries, model, "query_text"), X.assign_cells(spark, items, centroids),
+                               centroids, k, nprobe, q_id="query_text", i_id="train_id", i_cols=("train_id", "asin"))
+    return hits.select("query_text", F.col("rank").cast("int"), "train_id", "asin", "score")
 
 
 def evaluate_retrieval(spark: SparkSession, tables_dir: str, nlist: int = 128, nprobe: int = 16,
