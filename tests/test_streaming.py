@@ -162,3 +162,39 @@ def test_store_ignores_order_replays_and_restarts(spark, tmp_path):
 
 def test_store_without_lists_is_empty(spark, tmp_path):
     assert read_current_lists(spark, str(tmp_path / "none")).count() == 0
+
+
+class _State:
+    """The part of a group's state that the profile function uses."""
+
+    def __init__(self):
+        self.exists, self.get, self.watermark = False, None, 0
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+    def setTimeoutTimestamp(self, ms):
+        self.timeout = ms
+
+
+def test_state_holds_counts_once_the_first_view_is_final():
+    import pandas as pd
+
+    from vitrine.streaming.profiles import _profile_updater
+    state, update = _State(), _profile_updater(1000)
+    run = lambda *views: [r for out in update(("u",), iter([pd.DataFrame(views, columns=["t", "product_id"])]), state)
+                          for r in out.itertuples(index=False, name=None)]
+    assert run((5500, "a"), (5600, "a"), (5600, "a"), (6200, "b")) == []
+    assert sorted(zip(*state.get[1:], strict=True)) == [(5500, "a", 1), (5600, "a", 2), (6200, "b", 1)]
+    assert run((5300, "b")) == []  # an earlier view moves the windows
+    state.watermark = 5400
+    assert run((6100, "a"), (6400, "b")) == []
+    assert state.get[0] == 5300 and sorted(zip(*state.get[1:], strict=True)) == [
+        (5300, "a", 4), (5300, "b", 2), (6300, "b", 1)]
+    state.watermark = 6300
+    assert run((7000, "c")) == [("u", 5300, 6300, {"a": 4, "b": 2}, 6)]
+    state.watermark = 10_000
+    assert run() == [("u", 6300, 7300, {"b": 1, "c": 1}, 2)] and list(map(len, state.get[1:])) == [0, 0, 0]
