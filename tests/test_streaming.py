@@ -160,6 +160,17 @@ def test_store_ignores_order_replays_and_restarts(spark, tmp_path):
         assert {u: [p for p, _ in recs] for u, recs in kept.items()} == {"a": ["p", "q"], "c": ["x", "y"]}
 
 
+def test_store_goes_on_from_a_new_checkpoint(spark, tmp_path):
+    store, hour = f"file://{tmp_path}/store", 3_600_000
+    for run, rows in enumerate(([("a", 8 * hour, [("old", 1.0)]), ("b", 8 * hour, [("kept", 1.0)]), ("a", 8 * hour + 1, [("newer", 1.0)])],
+                                [("a", 9 * hour, [("newest", 1.0)])])):
+        for row in rows:
+            _lists(spark, [row]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/lists{run}")
+        maintain_store(spark, f"{tmp_path}/lists{run}", store, f"{tmp_path}/checkpoint{run}", max_files_per_trigger=1)
+    assert {r.user_id: r.recommendations[0].product_id for r in read_current_lists(spark, store).collect()} == {
+        "a": "newest", "b": "kept"}
+
+
 def test_store_without_lists_is_empty(spark, tmp_path):
     assert read_current_lists(spark, str(tmp_path / "none")).count() == 0
 

@@ -27,18 +27,20 @@ def _path(spark: SparkSession, name: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def newest_version(spark: SparkSession, store_dir: str) -> tuple[str | None, int]:
-    """Folder of the newest whole version and the time (epoch ms) it was cleared for; (None, 0) if there is none.
+def newest_version(spark: SparkSession, store_dir: str) -> tuple[str | None, int, int]:
+    """Folder of the newest whole version, its number, and the time (epoch ms) it was cleared for; (None, 0, 0) without one.
 
-    Both stand in a version's name, ``<batch>-<time>-<unique part>``.
+    These stand in a version's name, ``<number>-<time>-<unique part>``. Numbers
+    go on from the newest version, whatever checkpoint a run starts from.
     """
     fs, root = _path(spark, store_dir)
     names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
     whole = [n for n in names if fs.exists(_path(spark, f"{store_dir}/{n}/_SUCCESS")[1])]
     if not whole:
-        return None, 0
+        return None, 0, 0
     newest = max(whole)
-    return f"{store_dir}/{newest}", int(newest.split("-")[1])
+    number, cleared, _ = newest.split("-")
+    return f"{store_dir}/{newest}", int(number), int(cleared)
 
 
 def maintain_store(spark: SparkSession, source: str, store_dir: str, checkpoint_dir: str, glob: str | None = None,
@@ -55,12 +57,12 @@ def maintain_store(spark: SparkSession, source: str, store_dir: str, checkpoint_
         newest = batch.agg(F.max("window_end")).first()[0]
         if newest is None:
             return
-        before, cleared = newest_version(spark, store_dir)
+        before, number, cleared = newest_version(spark, store_dir)
         now = max(newest, cleared)
         lists = batch.filter(F.size("recommendations") > 0).select("user_id", "window_end", "recommendations")
         if before:
             lists = lists.unionByName(spark.read.schema(LISTS_SCHEMA).parquet(before))
-        version = f"{store_dir}/{batch_id:012d}-{now:015d}-{uuid.uuid4().hex[:8]}"
+        version = f"{store_dir}/{number + 1:012d}-{now:015d}-{uuid.uuid4().hex[:8]}"
         latest_lists(lists.filter(F.col("window_end") + TTL_MS > now)).write.parquet(version)
         made.append(version)
         if len(made) > KEPT_VERSIONS:
@@ -80,6 +82,6 @@ def maintain_store(spark: SparkSession, source: str, store_dir: str, checkpoint_
 
 def read_current_lists(spark: SparkSession, store_dir: str) -> DataFrame:
     """The store's newest whole version: one row per user with a list that has not expired."""
-    newest, _ = newest_version(spark, store_dir)
+    newest, _, _ = newest_version(spark, store_dir)
     lists = spark.read.schema(LISTS_SCHEMA).parquet(newest) if newest else spark.createDataFrame([], LISTS_SCHEMA)
     return as_stored(lists)
