@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import catalog as C
-from vitrine.operators import listings
+from vitrine.operators import history, listings
 from vitrine.plans.sql_fragments import CATALOG_CTE, SPACE_RE, image_list_sql, sql_text, strip_sql
 from vitrine.sources.tables import read_table
 
@@ -119,6 +119,14 @@ def apply_catalog_changes(spark: SparkSession, tables_dir: str, out_dir: str | N
     return spark.read.parquet(f"{out}/catalog")
 
 
+def catalog_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each listing with the time it was valid, kept as a table that later changes are added to."""
+    out = output_dir(spark, out_dir, "catalog-history")
+    history.start_history(serving_catalog(spark, tables_dir), out)
+    history.add_changes(read_table(spark, tables_dir, "catalog_changes"), out)
+    return history.read_history(spark, out)
+
+
 def refresh_product_vectors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per product, what the catalog changes mean for its stored vector.
 
@@ -156,6 +164,21 @@ def orphan_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the jobs above, over views named like the tables.
 
+CATALOG_HISTORY_SQL = f"""
+WITH {CATALOG_CTE},
+valid AS (
+  SELECT DISTINCT ON (change_id) * FROM catalog_changes
+  WHERE op = 'delete' OR length({strip_sql('title')}) > 0
+),
+later AS (SELECT *, lead(changed_at) OVER (PARTITION BY asin ORDER BY changed_at, change_id) AS valid_to FROM valid),
+versions AS (
+  SELECT c.asin, NULL::TIMESTAMPTZ AS valid_from, f.valid_to, title, description, brand, image_url
+  FROM catalog c LEFT JOIN (SELECT asin, min(changed_at) AS valid_to FROM valid GROUP BY asin) f USING (asin)
+  UNION ALL
+  SELECT asin, changed_at, valid_to, title, description, brand, coalesce(image_url, []) FROM later WHERE op = 'upsert'
+)
+SELECT * FROM versions WHERE valid_from IS NULL OR valid_to IS NULL OR valid_from < valid_to"""
+
 SPLIT_SCRAPE_JUNK_SQL = f"""
 SELECT line_no, asin, coalesce(contains(title, {sql_text(C.JUNK_MARKER)}), false) AS is_junk
 FROM product_meta"""

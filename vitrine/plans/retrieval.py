@@ -188,19 +188,42 @@ def search_by_text(spark: SparkSession, tables_dir: str, k: int = 10, nprobe: in
 def evaluate_retrieval(spark: SparkSession, tables_dir: str, nlist: int = 128, nprobe: int = 16,
                        encoder_factory=None, out_path: str | None = None) -> DataFrame:
     """Offline run: embed product text, split, exact truth, IVF index, search, metrics."""
-    from vitrine.operators import index as X
     from vitrine.operators.embedding import embed_text as embed
     texts = catalog_texts(spark, tables_dir).select(
         F.col("train_id").alias("product_idx"), F.col("asin").alias("product_id"),
         F.lit("").alias("brand"), "text_content")
     emb = embed(texts, "text_content", "vector", encoder_factory).drop("text_content") \
         .checkpoint(eager=True)
-    sp = V.split_train_test(emb).checkpoint(eager=True)
-    queries, train = V.split_sides(sp)
+    queries, train = V.split_sides(V.split_train_test(emb).checkpoint(eager=True))
     truth = V.ground_truth(V.exact_neighbours(queries, train, V.GROUND_TRUTH_DEPTH)).checkpoint(eager=True)
+    return _score_index(spark, queries, train, truth, nlist, nprobe, out_path)
+
+
+def evaluate_saved_dataset(spark: SparkSession, tables_dir: str, dataset_dir: str | None = None, nlist: int = 128,
+                           nprobe: int = 16, out_path: str | None = None) -> DataFrame:
+    """Score the index on the evaluation data that ``build_eval_dataset`` saved at ``dataset_dir``.
+
+    Nothing is split or searched exactly again, so indexes can be compared on
+    the same data. A missing part of it is an error. Without ``dataset_dir``
+    the data is built first.
+    """
+    if dataset_dir is None:
+        from vitrine.session import new_run_dir
+        dataset_dir = new_run_dir(spark, "eval-dataset")
+        build_eval_dataset(spark, tables_dir, dataset_dir)
+    data = load_eval_dataset(spark, dataset_dir)
+    queries, train = V.split_sides(data["vectors"])
+    return _score_index(spark, queries, train, data["ground_truth"], nlist, nprobe, out_path)
+
+
+def _score_index(spark: SparkSession, queries: DataFrame, train: DataFrame, truth: DataFrame, nlist: int, nprobe: int,
+                 out_path: str | None) -> DataFrame:
+    """Index ``train``, search it for ``queries`` and score the hits against ``truth``; optionally save the report."""
+    from vitrine.operators import index as X
     centroids = X.fit_centroids(spark, train, nlist)
     indexed = X.assign_cells(spark, train, centroids).checkpoint(eager=True)
-    hits = X.approx_neighbours(spark, queries, indexed, centroids, V.GROUND_TRUTH_DEPTH, nprobe) \
+    hits = X.approx_neighbours(spark, queries, indexed, centroids, V.GROUND_TRUTH_DEPTH, nprobe,
+                               i_cols=("train_index",)) \
         .select("query_index", F.col("rank").cast("int"), "train_index", "score").checkpoint(eager=True)
     report = V.evaluation_report(queries.select("query_index"), hits, truth, train.count())
     if out_path:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from vitrine.operators import browse as B
 from vitrine.operators import insights
 from vitrine.operators import store as S
+from vitrine.operators import trending
+from vitrine.operators.events import valid_views
 from vitrine.plans.catalog import output_dir, serving_catalog
-from vitrine.plans.sql_fragments import CATALOG_CTE
+from vitrine.plans.sql_fragments import CATALOG_CTE, DECODE_CTE
 from vitrine.sources.tables import read_table
 
 
@@ -93,7 +95,32 @@ def serve_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    serving_catalog(spark, tables_dir, True))
 
 
+def serve_trending(spark: SparkSession, tables_dir: str, hours: int = 168, out_dir: str | None = None) -> DataFrame:
+    """Per signed-in trending request, the ten products most viewed in the ``hours`` before its hour.
+
+    Writes hourly totals per product, from which the board of any period follows.
+    """
+    out = output_dir(spark, out_dir, "hourly-totals")
+    views = valid_views(read_table(spark, tables_dir, "view_messages").select("msg_offset", "msg_value"))
+    trending.hourly_totals(views).write.mode("overwrite").parquet(out)
+    asked = requests(spark, tables_dir).filter("endpoint = 'trending' and user_id is not null").select(
+        "request_id", F.floor(F.unix_millis("requested_at") / trending.HOUR_MS).alias("hour"))
+    return trending.trending_boards(spark.read.parquet(out), asked, hours).join(asked, "hour").select(
+        "request_id", "rank", "product_id", "view_count", "unique_users")
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named like the tables.
+SERVE_TRENDING_SQL = f"""
+WITH {DECODE_CTE},
+asked AS (SELECT request_id, epoch_ms(requested_at) // 3600000 * 3600000 AS h FROM api_requests
+          WHERE endpoint = 'trending' AND user_id IS NOT NULL),
+board AS (
+  SELECT h, product_id, count(*) AS view_count, count(DISTINCT user_id) AS unique_users
+  FROM (SELECT DISTINCT h FROM asked) JOIN views ON t >= h - 168 * 3600000 AND t < h GROUP BY ALL
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY h ORDER BY view_count DESC, product_id)::INTEGER AS rank FROM board)
+SELECT request_id, rank, product_id, view_count, unique_users FROM asked JOIN ranked USING (h) WHERE rank <= 10"""
+
 _TTL = S.TTL_MS
 _AS_OF_MS = S.epoch_ms(S.DEFAULT_AS_OF)
 
