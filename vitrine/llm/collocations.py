@@ -168,63 +168,43 @@ def _trie(phrases: DataFrame, part: int):
     return phrases.sparkSession.sparkContext.broadcast(PhraseTrie(rows["lang"].to_pylist(), paths))
 
 
-def _count(coded: DataFrame, phrases: DataFrame, parts: int) -> DataFrame:
-    """Occurrences of every phrase in all texts: ``part``, ``id``, ``n``."""
-    def counter(part: int):
-        trie = _trie(phrases, part)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(int(trie.value.phrase.max()) + 1, np.int64)
-            for batch in _slices(batches):
-                _, _, found = trie.value.find(batch.column("lang").to_pylist(), batch.column("ids"))
-                total += np.bincount(found, minlength=len(total))
-            seen = np.flatnonzero(total)
-            yield record_batch(part=np.full(len(seen), part, np.int32), id=seen.astype(np.int32), n=total[seen])
-
-        return map_batches(coded, run, "part int, id int, n long")
-
-    return reduce(DataFrame.union, map(counter, range(parts))).groupBy("part", "id").agg(F.sum("n").alias("n"))
-
+def _count(coded: DataFrame, phrases: DataFrame, parts: int, extend: bool) -> DataFrame:
+    """Occurrences of every phrase in all texts: ``part``, ``id``, ``word``, ``n``.
 
-def _extensions(coded: DataFrame, phrases: DataFrame, parts: int, min_count: int) -> DataFrame:
-    """Phrases with a known word after them that may occur ``min_count`` times together: ``part``, ``id``, ``word``.
-
-    Each of ``s`` tasks leaves out what it sees at most ``(min_count - 1) / s``
-    times: something that all tasks leave out is too rare.
+    ``word`` is -1 for the phrase itself. With ``extend`` it is also counted with
+    each known word after it, which tells the candidates that are one word longer.
     """
-    tasks = max(1, coded.rdd.getNumPartitions())
-    rare = (min_count - 1) // tasks
-
-    def seer(part: int):
+    def counter(part: int):
         trie = _trie(phrases, part)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            codes, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-            new: list[np.ndarray] = []
+            total = np.zeros(int(trie.value.phrase.max()) + 1, np.int64)
+            codes, counts, new = np.empty(0, np.int64), np.empty(0, np.int64), []
 
             def merge() -> None:
                 nonlocal codes, counts
-                more, n = np.unique(np.concatenate(new) if new else codes[:0], return_counts=True)
+                more, n = np.unique(np.concatenate([codes[:0], *new]), return_counts=True)
                 both, place = np.unique(np.r_[codes, more], return_inverse=True)
                 codes, counts = both, np.bincount(place, np.r_[counts, n], len(both)).astype(np.int64)
                 new.clear()
 
             for batch in _slices(batches):
-                words, places, found = trie.value.find(batch.column("lang").to_pylist(), batch.column("ids"))
-                after = words[places + trie.value.n]
-                new.append((found[after >= 0].astype(np.int64) << 32) | after[after >= 0])
-                if sum(map(len, new)) > CODES_AT_ONCE:
-                    merge()
+                words, starts, found = trie.value.find(batch.column("lang").to_pylist(), batch.column("ids"))
+                total += np.bincount(found, minlength=len(total))
+                if extend:
+                    after = words[starts + trie.value.n]
+                    new.append((found[after >= 0].astype(np.int64) << 32) | after[after >= 0])
+                    if sum(map(len, new)) > CODES_AT_ONCE:
+                        merge()
             merge()
-            codes, counts = codes[counts > rare], counts[counts > rare]
-            yield record_batch(part=np.full(len(codes), part, np.int32), id=(codes >> 32).astype(np.int32),
-                               word=(codes & 0xFFFFFFFF).astype(np.int32), n=counts)
+            seen = np.flatnonzero(total)
+            ids, n = np.r_[seen, codes >> 32], np.r_[total[seen], counts]
+            words = np.r_[np.full(len(seen), -1), codes & 0xFFFFFFFF]
+            yield record_batch(part=np.full(len(ids), part, np.int32), id=ids.astype(np.int32), word=words.astype(np.int32), n=n)
 
         return map_batches(coded, run, "part int, id int, word int, n long")
 
-    seen = reduce(DataFrame.union, map(seer, range(parts))).groupBy("part", "id", "word").agg(
-        (F.sum("n") + (tasks - F.count("*")) * rare).alias("most"))
-    return seen.filter(F.col("most") >= min_count).drop("most")
+    return reduce(DataFrame.union, map(counter, range(parts))).groupBy("part", "id", "word").agg(F.sum("n").alias("n"))
 
 
 def count_phrases(docs: DataFrame, min_count: int, max_words: int) -> tuple[DataFrame, DataFrame]:
@@ -245,26 +225,25 @@ def count_phrases(docs: DataFrame, min_count: int, max_words: int) -> tuple[Data
         numbers.append(words.filter(F.col("part") == part).select(F.col("phrase").alias("word"), (F.col("id") + first).alias("number")))
         first += len(known)
     totals = counts.groupBy("lang").agg(F.sum("n").alias("n"))
-    result = common.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("words"), F.col("n").alias("f"))
     if not parts:
-        return result, totals
+        return common.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("words"), F.col("n").alias("f")), totals
     coded, numbers = staged(coded.select("lang", "ids"), "coded-texts"), reduce(DataFrame.union, numbers)
-    found, parts = _numbered(common.join(numbers, "word").select(
-        "lang", F.col("word").alias("phrase"), F.array("number").alias("path"), F.col("n").alias("f")))
-    levels = [result]
-    for n in range(2, max_words + 1):
+    candidates, parts = _numbered(common.join(numbers, "word").select(
+        "lang", F.col("word").alias("phrase"), F.array("number").alias("path")))
+    last, levels = numbers.withColumnRenamed("word", "last").withColumnRenamed("number", "word"), []
+    for n in range(1, max_words + 1):
         if not parts:
             break
-        longer = _extensions(coded, found, parts, min_count).join(found, ["part", "id"]).join(
-            numbers.withColumnRenamed("word", "last"), F.col("word") == F.col("number")).select(
-            "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), F.concat("path", F.array("number")).alias("path"))
-        ends = found.select("lang", F.col("phrase").alias("end"))  # the words after the first must be frequent together too
-        candidates, parts = _numbered(longer.withColumn("end", F.substring_index("phrase", " ", 1 - n)).join(ends, ["lang", "end"], "left_semi").drop("end"))
-        if not parts:
-            break
-        found, parts = _numbered(candidates.join(_count(coded, candidates, parts), ["part", "id"]).filter(
-            F.col("n") >= min_count).select("lang", "phrase", "path", F.col("n").alias("f")))
+        counts = staged(_count(coded, candidates, parts, n < max_words).filter(F.col("n") >= min_count), "phrase-counts")
+        found = candidates.join(counts.filter("word < 0").select("part", "id", F.col("n").alias("f")), ["part", "id"])
         levels.append(found.select("lang", "phrase", F.lit(n).alias("words"), "f"))
+        if n == max_words:
+            break
+        longer = counts.filter("word >= 0").join(candidates, ["part", "id"]).join(last, "word").select(
+            "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), F.concat("path", F.array("word")).alias("path"))
+        ends = found.select("lang", F.col("phrase").alias("end"))  # the words after the first must be frequent together too
+        candidates, parts = _numbered(longer.withColumn("end", F.substring_index("phrase", " ", -n)).join(
+            ends, ["lang", "end"], "left_semi").drop("end"))
     return reduce(DataFrame.union, levels), totals
 
 
