@@ -7,7 +7,6 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from vitrine.operators import browse as B
@@ -133,5 +132,5 @@ def test_saved_index_gives_exact_recommendations_when_all_cells_are_searched(spa
     saved = views.recommend_from_saved_index(spark, sf0001, str(tmp_path), nprobe=8)
     exact = views.recommend_for_profiles(spark, sf0001).select(*saved.columns)
     assert sorted(map(str, saved.collect())) == sorted(map(str, exact.collect()))
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         views.recommend_from_saved_index(spark, sf0001, str(tmp_path / "none"))

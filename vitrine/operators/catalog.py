@@ -165,6 +165,12 @@ def title_exists(candidates: DataFrame, catalog: DataFrame, title_col: str = "ti
             .drop("_t", "_hit"))
 
 
+def texts_by_product(catalog: DataFrame) -> DataFrame:
+    """``product_id`` and non-empty ``text_content`` of each product's first row."""
+    placed = catalog.fillna({"train_id": 0})  # a product new to the catalog has one row, without a number
+    return drop_empty_text(product_text(catalog_by_asin(placed))).select(F.col("asin").alias("product_id"), "text_content")
+
+
 def vectors_to_refresh(before: DataFrame, after: DataFrame, vectors: DataFrame) -> DataFrame:
     """What to do with each product's stored vector once the catalog has changed.
 
@@ -173,17 +179,12 @@ def vectors_to_refresh(before: DataFrame, after: DataFrame, vectors: DataFrame)
     the rest. Products with empty text count as absent. ``text_content`` holds
     the text to embed, else null.
     """
-    def texts(catalog: DataFrame) -> DataFrame:
-        placed = catalog.fillna({"train_id": 0})  # a product new to the catalog has one row, without a number
-        return drop_empty_text(product_text(catalog_by_asin(placed))).select(
-            F.col("asin").alias("product_id"), "text_content")
-
     stored = vectors.select("product_id").distinct().withColumn("_stored", F.lit(True))
     text = F.col("text_content")
     action = (F.when(F.col("_stored").isNull(), "add").when(text.isNull(), "delete")
               .when(text.eqNullSafe(F.col("_before")), "keep").otherwise("replace"))
-    return (texts(after).join(stored, "product_id", "full")
-            .join(texts(before).withColumnRenamed("text_content", "_before"), "product_id", "left")
+    return (texts_by_product(after).join(stored, "product_id", "full")
+            .join(texts_by_product(before).withColumnRenamed("text_content", "_before"), "product_id", "left")
             .select("product_id", action.alias("action"), text)
             .withColumn("text_content", F.when(F.col("action").isin("add", "replace"), text)))
 

@@ -10,11 +10,12 @@ matches ahead of related ones; a word never seen before has only that part.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.session import ship_package, staged
@@ -84,6 +85,19 @@ def fit_word_vectors(texts: DataFrame, text_col: str = "text_content", max_words
     return WordVectors(words, _decompose(excess.astype(np.float32)), weight, float(np.log(n_texts + 1) + 1))
 
 
+def save_word_vectors(spark: SparkSession, model: WordVectors, path: str) -> None:
+    """Write the model as a table of words; the row without a word holds the weight of unknown ones."""
+    rows = [(w, float(n), m.tolist()) for w, n, m in zip(model.words, model.weight, model.meaning, strict=True)]
+    spark.createDataFrame([*rows, (None, model.rare, None)], "word string, weight double, meaning array<float>").write.parquet(path)
+
+
+def load_word_vectors(spark: SparkSession, path: str) -> WordVectors:
+    rows = spark.read.parquet(path).collect()
+    known = [r for r in rows if r["word"] is not None]
+    return WordVectors([r["word"] for r in known], np.array([r["meaning"] for r in known], np.float32).reshape(-1, MEANING),
+                       np.array([r["weight"] for r in known]), next(r["weight"] for r in rows if r["word"] is None))
+
+
 def _spelling(word: str) -> np.ndarray:
     """A direction for a word, from the bits of its hash: nearly at right angles to that of any other."""
     bits = np.unpackbits(np.frombuffer(hashlib.blake2b(word.encode(), digest_size=SPELLING // 8).digest(), np.uint8))
@@ -101,23 +115,20 @@ def encode_texts(df: DataFrame, model: WordVectors, text_col: str = "text_conten
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("array<float>")
-    def encode(texts: pd.Series) -> pd.Series:
-        model = shared.value
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model, shares = shared.value, np.sqrt([meaning_share, 1 - meaning_share])
         rows = {w: i for i, w in enumerate(model.words)}
-        spelling: dict[str, np.ndarray] = {}
-        found = []
-        for words in texts:
-            total = np.zeros(MEANING + SPELLING)
-            for word in words:
-                if word not in spelling:
-                    spelling[word] = _spelling(word)
-                row = rows.get(word)
-                weight = model.rare if row is None else model.weight[row]
-                total[MEANING:] += weight * np.sqrt(1 - meaning_share) * spelling[word]
-                if row is not None:
-                    total[:MEANING] += weight * np.sqrt(meaning_share) * model.meaning[row]
-            length = np.linalg.norm(total)
-            found.append((total / length if length else total).astype(np.float32))
-        return pd.Series(found)
+        spelling = np.array([_spelling(w) for w in model.words]).reshape(-1, SPELLING)
+        table = np.hstack([shares[0] * model.meaning, shares[1] * spelling]) * model.weight[:, None]
+
+        def vector(words: np.ndarray) -> np.ndarray:
+            found = [rows.get(w, -1) for w in words]
+            total = table[[i for i in found if i >= 0]].sum(0)
+            for word in (w for w, i in zip(words, found, strict=True) if i < 0):
+                total[MEANING:] += model.rare * shares[1] * _spelling(word)
+            return (total / (np.linalg.norm(total) or 1)).astype(np.float32)
+
+        for texts in batches:
+            yield pd.Series([vector(words) for words in texts], dtype=object)
 
     return df.withColumn(out, encode(words_of(F.col(text_col))))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import catalog as C
-from vitrine.operators import history, listings
+from vitrine.operators import history, listings, saved_catalog
 from vitrine.plans.sql_fragments import CATALOG_CTE, SPACE_RE, image_list_sql, sql_text, strip_sql
 from vitrine.sources.tables import read_table
 
@@ -110,13 +110,16 @@ def catalog_csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def apply_catalog_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merged catalog, written as the new version; rejected upserts are quarantined."""
+    """The catalog after the change feed; rejected upserts are quarantined.
+
+    The catalog is saved in parts, and the changes become its next version by
+    writing the parts of changed products.
+    """
     out = output_dir(spark, out_dir, "catalog-changes")
-    merged, rejected = C.apply_catalog_changes(serving_catalog(spark, tables_dir, True),
-                                               read_table(spark, tables_dir, "catalog_changes"))
-    merged.write.mode("overwrite").parquet(f"{out}/catalog")
+    saved_catalog.save_catalog(serving_catalog(spark, tables_dir), f"{out}/catalog")
+    rejected = saved_catalog.update_catalog(read_table(spark, tables_dir, "catalog_changes"), f"{out}/catalog")
     rejected.write.mode("overwrite").parquet(f"{out}/rejected_changes")
-    return spark.read.parquet(f"{out}/catalog")
+    return saved_catalog.read_catalog(spark, f"{out}/catalog")
 
 
 def catalog_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -146,6 +149,22 @@ def refresh_product_vectors(spark: SparkSession, tables_dir: str, out_dir: str |
     return actions
 
 
+def maintain_vector_index(spark: SparkSession, tables_dir: str, index_dir: str | None = None, nlist: int = 128) -> DataFrame:
+    """Bring the saved index of product texts up to date with the catalog changes.
+
+    Per product of the changed catalog, what was done, its vector and its cell.
+    An ``index_dir`` without an index is an error; without ``index_dir`` the
+    index of the catalog before the changes is built first.
+    """
+    from vitrine.operators import saved_index
+    before = serving_catalog(spark, tables_dir, True)
+    if index_dir is None:
+        index_dir = output_dir(spark, None, "text-index")
+        saved_index.build_index(C.texts_by_product(before), index_dir, nlist)
+    after, _ = C.apply_catalog_changes(before, read_table(spark, tables_dir, "catalog_changes"))
+    return saved_index.update_index(C.texts_by_product(after), index_dir)
+
+
 def near_duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog listings in groups of nearly the same title, such as one item in several sizes."""
     return listings.near_duplicate_listings(serving_catalog(spark, tables_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from vitrine.operators.vectors import normalize_vectors as normalize
 from vitrine.plans.catalog import serving_catalog
 from vitrine.plans.sql_fragments import ITEMS_CTE, split_cte
 from vitrine.sources.tables import read_table
+from vitrine.sources.versions import current_version, publish
 
 
 def vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,20 +114,23 @@ def build_vector_index(spark: SparkSession, tables_dir: str, nlist: int = 128,
                        out_dir: str | None = None) -> DataFrame:
     """Every product with its unit vector and cell, written as the index.
 
-    ``out_dir/vectors`` (partitioned by cell) and ``out_dir/centroids`` are
-    overwritten, so rebuilding into the same folder replaces the index. The
-    files keep vectors in double precision for ``load_vector_index``.
+    The vectors (partitioned by cell) and the centroids go to a new folder
+    below ``out_dir`` and replace the previous index in one step. The files
+    keep vectors in double precision for ``load_vector_index``.
     """
     from vitrine.operators import index as X
     from vitrine.plans.catalog import output_dir
     out = output_dir(spark, out_dir, "vector-index")
+    number, _ = current_version(spark, out)
+    folders = {name: f"{out}/{name}-{uuid.uuid4().hex}" for name in ("vectors", "centroids")}
     it = items(spark, tables_dir).checkpoint(eager=True)
     centroids = X.fit_centroids(spark, it, nlist)
     indexed = X.assign_cells(spark, it, centroids).select(
         "product_idx", "product_id", "brand", "vector", F.col("cell_id").cast("int"))
-    indexed.write.mode("overwrite").partitionBy("cell_id").parquet(f"{out}/vectors")
-    X.centroid_table(spark, centroids).write.mode("overwrite").parquet(f"{out}/centroids")
-    return spark.read.parquet(f"{out}/vectors").select(*indexed.columns).withColumn(
+    indexed.write.partitionBy("cell_id").parquet(folders["vectors"])
+    X.centroid_table(spark, centroids).write.parquet(folders["centroids"])
+    publish(spark, out, number + 1, folders)
+    return spark.read.parquet(folders["vectors"]).select(*indexed.columns).withColumn(
         "vector", F.col("vector").cast("array<float>"))
 
 
@@ -133,8 +139,11 @@ def load_vector_index(spark: SparkSession, path: str) -> tuple[DataFrame, np.nda
 
     Fails if there is no index at ``path``.
     """
-    cells = spark.read.parquet(f"{path}/centroids").orderBy("cell_id").collect()
-    return spark.read.parquet(f"{path}/vectors"), np.array([c["centroid"] for c in cells], dtype=np.float64)
+    number, folders = current_version(spark, path)
+    if not number:
+        raise FileNotFoundError(f"no index at {path}")
+    cells = spark.read.parquet(folders["centroids"]).orderBy("cell_id").collect()
+    return spark.read.parquet(folders["vectors"]), np.array([c["centroid"] for c in cells], dtype=np.float64)
 
 
 def approx_neighbours(spark: SparkSession, tables_dir: str, k: int = 50, nprobe: int = 16,

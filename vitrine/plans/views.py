@@ -11,7 +11,7 @@ from vitrine.operators.store import TTL_MS
 from vitrine.operators.vectors import attach_vectors as attach, taste_vectors as taste
 from vitrine.plans import retrieval
 from vitrine.plans.sql_fragments import CATALOG_CTE, DECODE_CTE, ITEMS_CTE, windows_cte
-from vitrine.session import new_run_dir
+from vitrine.session import new_run_dir, staged
 from vitrine.sources.tables import read_table
 
 BACKFILL_WINDOW_MS = 7 * 24 * 3600 * 1000
@@ -25,9 +25,13 @@ def vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "product_vectors")
 
 
+def signed_in_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views of signed-in users, written once, as windows read them twice and decoding costs more than reading."""
+    return staged(E.signed_in_views(messages(spark, tables_dir).select("msg_offset", "msg_value")), "views")
+
+
 def window_counts(spark: SparkSession, tables_dir: str, size_ms: int = E.DEFAULT_WINDOW_MS) -> DataFrame:
-    views = E.signed_in_views(messages(spark, tables_dir).select("msg_offset", "msg_value"))
-    return E.window_counts(E.anchored_windows(views, size_ms))
+    return E.window_counts(E.anchored_windows(signed_in_views(spark, tables_dir), size_ms))
 
 
 def decode_view_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,8 +40,7 @@ def decode_view_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def anchored_windows(spark: SparkSession, tables_dir: str, size_ms: int = E.DEFAULT_WINDOW_MS) -> DataFrame:
-    views = E.signed_in_views(messages(spark, tables_dir).select("msg_offset", "msg_value"))
-    return E.anchored_windows(views, size_ms).select(
+    return E.anchored_windows(signed_in_views(spark, tables_dir), size_ms).select(
         "msg_offset", "user_id", "product_id", "t", "window_start", "window_end")
 
 
@@ -84,7 +87,7 @@ def recommend_from_saved_index(spark: SparkSession, tables_dir: str, index_dir:
 
 def backtest_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often products recommended after a window are viewed while the list lives."""
-    views = E.signed_in_views(messages(spark, tables_dir).select("msg_offset", "msg_value")).checkpoint()
+    views = signed_in_views(spark, tables_dir)
     counts = E.window_counts(E.anchored_windows(views)).checkpoint()
     recs = R.recommend_for_profiles(counts, vectors(spark, tables_dir)).checkpoint()
     return R.backtest_recommendations(recs, counts, views, TTL_MS)
@@ -130,6 +133,12 @@ def publish_view_events(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 # Reference SQL (DuckDB) for the jobs above, over views named like the tables.
+ARCHIVE_VIEWS_SQL = f"""
+WITH {DECODE_CTE}
+SELECT make_timestamp(t * 1000)::DATE AS day, user_id, product_id, make_timestamp(t * 1000) AS ts, count(*) AS n_deliveries
+FROM views GROUP BY ALL"""
+
+
 def _recs_sql(size_ms: int, k: int = R.DEFAULT_K) -> str:
     """Windows, taste vectors and the k best unseen products, long form."""
     return f"""
