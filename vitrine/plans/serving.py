@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,13 @@ from vitrine.operators import insights
 from vitrine.operators import store as S
 from vitrine.operators import trending
 from vitrine.operators.events import valid_views
+from vitrine.operators.reranking import learn_openings, rerank_lists
 from vitrine.plans.catalog import output_dir, serving_catalog
 from vitrine.plans.sql_fragments import CATALOG_CTE, DECODE_CTE
 from vitrine.sources.tables import read_table
 
+PAST_UNTIL = datetime(2024, 3, 22, tzinfo=UTC)  # what came before is learnt from
+
 
 def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "api_requests")
@@ -95,6 +98,14 @@ def serve_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    serving_catalog(spark, tables_dir, True))
 
 
+def rerank_served_lists(spark: SparkSession, tables_dir: str, cut: datetime = PAST_UNTIL, model_dir: str | None = None) -> DataFrame:
+    """Lists served from ``cut`` on, ordered by the chance that a product gets opened, as learnt from the time before."""
+    path = output_dir(spark, model_dir, "openings")
+    lists, opens = (read_table(spark, tables_dir, name) for name in ("served_lists", "product_opens"))
+    learn_openings(lists.filter(F.col("served_at") < F.lit(cut)), opens.filter(F.col("opened_at") < F.lit(cut)), path)
+    return rerank_lists(lists.filter(F.col("served_at") >= F.lit(cut)), opens, path)
+
+
 def serve_trending(spark: SparkSession, tables_dir: str, hours: int = 168, out_dir: str | None = None) -> DataFrame:
     """Per signed-in trending request, the ten products most viewed in the ``hours`` before its hour.
 

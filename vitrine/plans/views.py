@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import events as E
-from vitrine.operators import insights
+from vitrine.operators import comparison, insights
 from vitrine.operators import recommend as R
 from vitrine.operators.store import TTL_MS
 from vitrine.operators.vectors import attach_vectors as attach, taste_vectors as taste
@@ -15,6 +15,7 @@ from vitrine.session import new_run_dir, staged
 from vitrine.sources.tables import read_table
 
 BACKFILL_WINDOW_MS = 7 * 24 * 3600 * 1000
+COMPARE_FROM_MS = 1_711_065_600_000  # 2024-03-22 00:00 UTC
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,6 +94,11 @@ def backtest_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.backtest_recommendations(recs, counts, views, TTL_MS)
 
 
+def compare_recommenders(spark: SparkSession, tables_dir: str, cut_ms: int = COMPARE_FROM_MS) -> DataFrame:
+    """Scores of content-based, viewed-together and most-viewed lists, by what users view after ``cut_ms``."""
+    return comparison.compare_recommenders(signed_in_views(spark, tables_dir), vectors(spark, tables_dir), cut_ms)
+
+
 def also_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product, the ten products most often viewed in the same user window."""
     return insights.also_viewed_products(window_counts(spark, tables_dir))
