@@ -14,7 +14,7 @@ from vitrine.llm.staging import map_batches
 from vitrine.session import new_run_dir
 
 SEED = 17
-# Text bytes that one bucket holds on average; a task shuffles one at a time.
+# Text bytes that one bucket holds on average; each task shuffles one.
 BUCKET_BYTES = 64 << 20
 
 
@@ -78,7 +78,9 @@ def write_shards(docs: DataFrame, shards: int, path: str | None = None, seed: in
     sizes = docs.select("doc_id").withColumns(place).groupBy("shard", "_bucket").agg(F.count(F.lit(1)).alias("n"))
     starts = sizes.selectExpr(
         "shard", "_bucket", "sum(n) over (partition by shard order by _bucket rows unbounded preceding) - n as slot")
-    rows = docs.drop("slot").withColumns(place).repartition("shard", "_bucket").join(starts, ["shard", "_bucket"])
+    # One row for every ``bucket_bytes`` of text, so the sizes stay small beside the texts.
+    rows = docs.drop("slot").withColumns(place).join(F.broadcast(starts), ["shard", "_bucket"]).repartitionById(
+        shards * buckets, (F.col("shard") * buckets + F.col("_bucket")).cast("int"))
     ordered = rows.sortWithinPartitions("shard", "_bucket", "doc_id", F.xxhash64("text"))
     schema = T.StructType([f for f in ordered.schema if f.name != "_bucket"])
     map_batches(ordered, _shuffle_buckets(seed), schema).write.partitionBy("shard").parquet(path)
