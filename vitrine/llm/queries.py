@@ -102,9 +102,9 @@ def identify_document_languages(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words of each document that a mix of all sources by weight takes."""
+    """Words of each document that a mix of all sources by weight takes, and the shards that its copies go to."""
     plan = mixing.plan_mixture(read_table(spark, tables_dir, "documents"))
-    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards")
 
 
 def verify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
