@@ -29,9 +29,3 @@ def unit(col: Column | str, norm: Column | None = None) -> Column:
     n = l2_norm(v) if norm is None else norm
     return F.when(n > ZERO_NORM, F.transform(v, lambda x: x.cast("double") / n)) \
         .otherwise(to_double(v))
-
-
-def dot(a: Column | str, b: Column | str) -> Column:
-    """Inner product of two equal-length arrays, in double."""
-    return F.aggregate(F.zip_with(_c(a), _c(b), lambda x, y: x.cast("double") * y.cast("double")),
-                       F.lit(0.0).cast("double"), lambda acc, x: acc + x)

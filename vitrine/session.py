@@ -54,10 +54,14 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
     This cuts the lineage, so that later jobs neither repeat the work nor
-    depend on executors that have gone meanwhile.
+    depend on executors that have gone meanwhile. The table is deleted when the
+    application ends.
     """
     path = new_run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
+    sc = df.sparkSession.sparkContext
+    written = sc._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(sc._jsc.hadoopConfiguration()).deleteOnExit(written)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

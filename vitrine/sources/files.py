@@ -56,10 +56,6 @@ def save_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def load_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 # Fields of a scraped catalog line that the catalog uses; others are ignored.
 CATALOG_JSON_SCHEMA = T.StructType([
     T.StructField("asin", T.StringType()),
