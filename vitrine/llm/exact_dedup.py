@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.staging import map_batches, record_batch, utf8
 
-# Bytes of text a trie holds before it is passed on and begun anew.
-TRIE_BYTES = 32 << 20
+# Bytes a trie takes, about, before it is passed on and begun anew; a node takes this many beside its label.
+TRIE_BYTES = 64 << 20
+NODE_BYTES = 360
 # Texts of one length are spread over this many partitions-to-be by their hash.
 HASH_PARTS = 1 << 16
 
@@ -34,7 +35,7 @@ class TextTrie:
             child = node[1].get(text[at])
             if child is None:
                 child = node[1][text[at]] = [text[at:], {}, None, 0]
-                self.held += len(text) - at
+                self.held += len(text) - at + NODE_BYTES
                 node = child
                 break
             label = child[0]
@@ -52,6 +53,7 @@ class TextTrie:
             mid = (low + high + 1) // 2
             low, high = (mid, high) if text.startswith(label[:mid], at) else (low, mid - 1)
         upper = [label[:low], {label[low]: child}, None, 0]
+        self.held += NODE_BYTES
         child[0] = label[low:]
         parent[1][text[at]] = upper
         return upper
