@@ -247,6 +247,19 @@ def test_languages_and_their_spans(spark):
     assert {r.lang_pred for r in languages.identify_languages(frame(spark, texts), empty).collect()} == {"und"}
 
 
+def test_scripts_of_letters():
+    letters = {"a": "latin", "é": "latin", "Ａ": "latin", "ქ": "georgian", "ລ": "lao", "አ": "ethiopic", "ខ": "khmer", "ﻡ": "arabic",
+               "م": "arabic", "ไ": "thai", "한": "hangul", "漢": "han", "か": "kana", "ｶ": "kana", "Ж": "cyrillic", "Ω": "greek"}
+    assert {x: languages.script_of(x) for x in letters} == letters
+
+
+def test_tries_count_their_nodes():
+    trie = exact_dedup.TextTrie(min)
+    for i in range(5000):
+        trie.add(b"%05d" % i, i)
+    assert trie.held > 5000 * exact_dedup.NODE_BYTES
+
+
 def test_best_path_is_optimal():
     from itertools import product
     rng = np.random.default_rng(6)

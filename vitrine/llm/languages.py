@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 from vitrine.llm.staging import map_batches, record_batch
 
 # Code points at which a script's letters begin, up to the next entry.
-SCRIPTS = [(0x41, "latin"), (0x370, "greek"), (0x400, "cyrillic"), (0x530, "armenian"), (0x590, "hebrew"),
-           (0x600, "arabic"), (0x900, "indic"), (0xE00, "thai"), (0x1100, "hangul"), (0x1E00, "latin"),
-           (0x1F00, "greek"), (0x2E80, "han"), (0x3040, "kana"), (0x3100, "han"), (0xAC00, "hangul"), (0xF900, "han")]
+SCRIPTS = [
+    (0x41, "latin"), (0x370, "greek"), (0x400, "cyrillic"), (0x530, "armenian"), (0x590, "hebrew"), (0x600, "arabic"),
+    (0x700, "other"), (0x750, "arabic"), (0x780, "other"), (0x8A0, "arabic"), (0x900, "indic"), (0xE00, "thai"), (0xE80, "lao"),
+    (0xF00, "tibetan"), (0x1000, "burmese"), (0x10A0, "georgian"), (0x1100, "hangul"), (0x1200, "ethiopic"), (0x13A0, "other"),
+    (0x1780, "khmer"), (0x1800, "other"), (0x1C80, "cyrillic"), (0x1C90, "georgian"), (0x1CC0, "other"), (0x1D00, "latin"),
+    (0x1F00, "greek"), (0x2000, "latin"), (0x2C00, "other"), (0x2E80, "han"), (0x3040, "kana"), (0x3100, "han"), (0xA000, "other"),
+    (0xAC00, "hangul"), (0xD800, "other"), (0xF900, "han"), (0xFB00, "latin"), (0xFB13, "armenian"), (0xFB1D, "hebrew"),
+    (0xFB50, "arabic"), (0xFE00, "other"), (0xFE70, "arabic"), (0xFF00, "latin"), (0xFF65, "kana"), (0xFFA0, "hangul"),
+    (0x10000, "other"), (0x20000, "han")]
 UNKNOWN = "und"
 SWITCH_PENALTY = 12.0  # in nats; what a change of language must gain in word scores
 SAMPLE_ROWS = 2000  # documents per fit, about equally many of each language
