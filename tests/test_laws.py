@@ -36,11 +36,11 @@ def test_vector_index_keeps_every_item_once(spark, sf001, tmp_path):
     index = retrieval.build_vector_index(spark, sf001, out_dir=out)
     stored = retrieval.items(spark, sf001)
     assert index.count() == stored.count() == index.select("product_idx").distinct().count()
-    centroids = np.vstack([r.centroid for r in spark.read.parquet(f"{out}/centroids").orderBy("cell_id").collect()])
-    rows = index.collect()
-    mat = np.vstack([np.asarray(r.vector, dtype=np.float64) for r in rows])
-    best = np.argmax(mat @ centroids.T, axis=1)
-    assert (np.array([r.cell_id for r in rows]) == best).mean() > 0.99
+    saved, centroids = retrieval.load_vector_index(spark, out)
+    rows = saved.collect()
+    scores = np.vstack([r.vector for r in rows]) @ centroids.T
+    own = scores[np.arange(len(rows)), [r.cell_id for r in rows]]
+    assert np.allclose(own, scores.max(axis=1), rtol=0, atol=1e-12)
 
 
 def test_embeddings_are_unit_length(spark, sf0001):
