@@ -15,6 +15,7 @@ from vitrine.operators import events as E
 from vitrine.operators import recommend as R
 from vitrine.operators.events import MAX_MS
 from vitrine.operators.store import store_recommendations
+from vitrine.plans import streams
 from vitrine.session import new_run_dir
 from vitrine.sources.tables import REC_WRITES_SCHEMA, VIEW_MESSAGES_SCHEMA, read_table
 from vitrine.streaming import jobs as J
@@ -209,3 +210,15 @@ def test_state_holds_counts_once_the_first_view_is_final():
     assert run((7000, "c")) == [("u", 5300, 6300, {"a": 4, "b": 2}, 6)]
     state.watermark = 10_000
     assert run() == [("u", 6300, 7300, {"b": 1, "c": 1}, 2)] and list(map(len, state.get[1:])) == [0, 0, 0]
+
+
+def test_tables_in_several_files_are_streamed_whole(spark, tmp_path):
+    # Views and lists made up for this test.
+    views = [(i, 0, None, json.dumps({"userId": f"u{i % 3}", "productId": "p", "timestamp": 1000 + i}), datetime(2024, 1, 1))
+             for i in range(8)]
+    lists = [(f"u{i}", 0, 60_000, [("p", 0.5)]) for i in range(8)]
+    spark.createDataFrame(views, VIEW_MESSAGES_SCHEMA).repartition(4).write.parquet(f"{tmp_path}/view_messages.parquet")
+    spark.createDataFrame(lists, REC_WRITES_SCHEMA).repartition(4).write.parquet(f"{tmp_path}/rec_writes.parquet")
+    assert sorted(r.msg_offset for r in streams.ingest_view_stream(spark, str(tmp_path)).collect()) == list(range(8))
+    assert sum(r.n_views for r in streams.stream_view_profiles(spark, str(tmp_path)).collect()) == 8
+    assert streams.maintain_recommendation_store(spark, str(tmp_path)).count() == 8
