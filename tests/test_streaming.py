@@ -220,5 +220,6 @@ def test_tables_in_several_files_are_streamed_whole(spark, tmp_path):
     spark.createDataFrame(views, VIEW_MESSAGES_SCHEMA).repartition(4).write.parquet(f"{tmp_path}/view_messages.parquet")
     spark.createDataFrame(lists, REC_WRITES_SCHEMA).repartition(4).write.parquet(f"{tmp_path}/rec_writes.parquet")
     assert sorted(r.msg_offset for r in streams.ingest_view_stream(spark, str(tmp_path)).collect()) == list(range(8))
+    assert [tuple(r)[1:] for r in streams.stream_trending_products(spark, str(tmp_path)).collect()] == [("p", 8, 3)]
     assert sum(r.n_views for r in streams.stream_view_profiles(spark, str(tmp_path)).collect()) == 8
     assert streams.maintain_recommendation_store(spark, str(tmp_path)).count() == 8
