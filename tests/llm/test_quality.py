@@ -52,3 +52,10 @@ def test_without_trusted_documents_only_the_fixed_limits_count(spark, texts):
     assert all(r.kept != r.base_failed for r in quality.judge_quality(docs, model).collect())
     assert quality.judge_quality(docs.filter("false"), model).count() == 0
     assert quality.fit_quality(docs.filter("false"), docs) == model
+
+
+def test_every_trusted_document_is_learned_from(spark):
+    docs = spark.createDataFrame([(i, f"{'good' if i < 20 else 'other'}{i}", 1, "r", 1, 0) for i in range(40)], SCHEMA)
+    model = quality.fit_quality(docs, docs.filter("doc_id < 20"))
+    found = {r.doc_id: r.quality for r in quality.judge_quality(docs, model).collect()}
+    assert min(found[i] for i in range(20)) > max(found[i] for i in range(20, 40))

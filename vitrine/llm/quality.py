@@ -6,11 +6,12 @@ import json
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.session import staged
+
 BUCKETS = 10_000  # of hashed single words and pairs
-TRUSTED_ROWS = 50_000  # trusted documents to learn from, about
 GRID = 10_000  # scores are compared in steps of one part in so many
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -42,35 +43,41 @@ def _score(weights: list[float]) -> Column:
     return F.when(F.size("buckets") > 0, F.floor(total / F.size("buckets") * GRID) / GRID)
 
 
-def fit_quality(docs: DataFrame, trusted: DataFrame, lost: float = 0.01, trusted_rows: int = TRUSTED_ROWS) -> QualityModel:
+def _weights(good: list[int], all_: list[int]) -> list[float]:
+    """Logarithm of how much likelier each bucket is among good texts than among all; 0 for buckets that never occur."""
+    used = sum(n > 0 for n in all_)
+    shift = math.log((sum(all_) + used) / (sum(good) + used))
+    return [math.log((g + 1) / (n + 1)) + shift if n else 0.0 for g, n in zip(good, all_, strict=True)]
+
+
+def fit_quality(docs: DataFrame, trusted: DataFrame, lost: float = 0.01) -> QualityModel:
     """Learn how words of trusted documents differ from those of all documents.
 
-    ``trusted`` lists the ``doc_id`` of good documents; about ``trusted_rows``
-    of them are used, chosen by a hash. Words and pairs are counted in hashed
-    buckets over half of these and over all ``docs``; a bucket weighs the
-    logarithm of how much likelier it is among trusted ones. The limit is the
-    score that all but a share ``lost`` of the other half reach.
+    ``trusted`` lists the ``doc_id`` of good documents. Words and pairs are
+    counted in hashed buckets over all of these and over all ``docs``; a bucket
+    weighs the logarithm of how much likelier it is among trusted ones. The
+    limit is the score that all but a share ``lost`` of the trusted documents
+    reach. For that, each half of them is scored by what the other half teaches,
+    as documents score higher where their own words were counted.
     """
     trusted = trusted.filter("doc_id is not null").select("doc_id").distinct()
-    share = trusted_rows / max(trusted.count(), trusted_rows)
-    dealt = trusted.withColumn("_deal", F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(1_000_000)))
-    chosen = dealt.filter(F.col("_deal") < share * 1_000_000)
-    to_learn, to_limit = (F.broadcast(chosen.filter(F.col("_deal") % 2 == half).select("doc_id")) for half in (0, 1))
-    counts = _hashes(docs.select("doc_id", "text").join(to_learn.withColumn("trusted", F.lit(1)), "doc_id", "left"), "trusted").select(
-        "trusted", F.explode(_buckets()).alias("bucket")).groupBy("bucket").agg(
-        F.count("trusted").alias("good"), F.count("*").alias("n"))
-    all_ = Window.partitionBy()  # over one row per bucket
-    share_of = lambda c: F.log((F.col(c) + 1) / F.sum(F.col(c) + 1).over(all_))
-    table = counts.select("bucket", "good", (share_of("good") - share_of("n")).alias("weight")).collect()
-    if not any(r["good"] for r in table):
+    half = F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(2)).cast("int")
+    known = staged(_hashes(docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi"), "doc_id").select(
+        half.alias("half"), _buckets().cast("array<int>").alias("buckets")), "trusted-texts")
+    all_, good = [0] * BUCKETS, ([0] * BUCKETS, [0] * BUCKETS)
+    for r in _hashes(docs).select(F.explode(_buckets()).alias("bucket")).groupBy("bucket").count().collect():
+        all_[r["bucket"]] = r["count"]
+    for r in known.select("half", F.explode("buckets").alias("bucket")).groupBy("half", "bucket").count().collect():
+        good[r["half"]][r["bucket"]] = r["count"]
+    both = [a + b for a, b in zip(*good, strict=True)]
+    if not any(both):
         return QualityModel([], 0.0)
-    weights = [0.0] * BUCKETS
-    for r in table:
-        weights[r["bucket"]] = r["weight"]
-    known = _hashes(docs.select("doc_id", "text").join(to_limit, "doc_id", "left_semi")).select(_buckets().alias("buckets")).select(
-        _score(weights).alias("score")).groupBy("score").count()  # scores lie on a grid, so this stays small
-    least = known.agg(F.percentile("score", F.lit(lost), F.col("count"))).first()[0]
-    return QualityModel(weights, -math.inf if least is None else least)
+    least = None
+    if any(good[0]) and any(good[1]):
+        by_other = F.when(F.col("half") == 0, _score(_weights(good[1], all_))).otherwise(_score(_weights(good[0], all_)))
+        scores = known.select(by_other.alias("score")).groupBy("score").count()  # scores lie on a grid, so this stays small
+        least = scores.agg(F.percentile("score", F.lit(lost), F.col("count"))).first()[0]
+    return QualityModel(_weights(both, all_), -math.inf if least is None else least)
 
 
 def _repeated_places() -> Column:
