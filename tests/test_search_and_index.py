@@ -127,6 +127,21 @@ def test_ties_leave_k_items_per_block(spark):
         (q, f"P{i:03d}") for q in (1, 2) for i in range(5)]
 
 
+def test_exact_search_copies_no_vectors_and_finds_the_best(spark):
+    rng = np.random.default_rng(4)
+    found = rng.normal(size=(9000, 3))
+    found[5000:5100] = found[7]
+    items = spark.createDataFrame([(f"P{i:05d}", v.tolist()) for i, v in enumerate(found)], "product_id string, vector array<double>")
+    queries = items.filter("product_id < 'P00050'").withColumnRenamed("product_id", "query_id")
+    hits = exact_top_k(queries, items, 5, q_id="query_id", i_id="product_id", q_cols=["query_id"],
+                       i_cols=["product_id"], tie=[F.col("product_id")])
+    scores = np.round(found[:50] @ found.T, 6)
+    best = {(f"P{q:05d}", r + 1, f"P{i:05d}", s[i]) for q, s in enumerate(scores)
+            for r, i in enumerate(np.lexsort((np.arange(9000), -s))[:5])}
+    assert {(r.query_id, r["rank"], r.product_id, r.score) for r in hits.collect()} == best
+    assert "explode" not in hits._jdf.queryExecution().toString()
+
+
 def test_saved_index_gives_exact_recommendations_when_all_cells_are_searched(spark, sf0001, tmp_path):
     retrieval.build_vector_index(spark, sf0001, nlist=8, out_dir=str(tmp_path))
     saved = views.recommend_from_saved_index(spark, sf0001, str(tmp_path), nprobe=8)
