@@ -67,6 +67,10 @@ def test_taste_vector_weighting(spark):
     from vitrine.operators.vectors import taste_vectors
     row = taste_vectors(attached).first()
     assert [round(x, 6) for x in row.taste] == [0.894427, 0.447214] and row.n_weighted == 3
+    # Vectors are dealt out before they are summed, not as partial sums.
+    steps = [line for line in taste_vectors(attached)._jdf.queryExecution().executedPlan().toString().splitlines()
+             if "Aggregate" in line or "Exchange" in line]
+    assert len(steps) == 3 and "Exchange" in steps[2]
 
 
 def test_store_expiry_and_fallback(spark):
