@@ -149,3 +149,21 @@ def test_saved_index_gives_exact_recommendations_when_all_cells_are_searched(spa
     assert sorted(map(str, saved.collect())) == sorted(map(str, exact.collect()))
     with pytest.raises(FileNotFoundError):
         views.recommend_from_saved_index(spark, sf0001, str(tmp_path / "none"))
+
+
+def test_cell_search_stores_each_query_once_and_finds_the_best_of_its_cells(spark):
+    rng = np.random.default_rng(6)
+    found, centres = rng.normal(size=(600, 4)), rng.normal(size=(8, 4))
+    found[300:340] = found[2]
+    cells = np.argmax(found @ centres.T, axis=1)
+    items = spark.createDataFrame([(f"P{i:03d}", v.tolist(), int(c)) for i, (v, c) in enumerate(zip(found, cells, strict=True))],
+                                  "product_id string, vector array<double>, cell_id int")
+    queries = items.filter("product_id < 'P040'").select(F.col("product_id").alias("query_id"), "vector")
+    hits = X.probe_search(spark, queries, items, centres, 5, 3, q_id="query_id", i_id="product_id", i_cols=["product_id"])
+    best = set()
+    for q in range(40):
+        near = np.flatnonzero(np.isin(cells, np.argsort(-(centres @ found[q]))[:3]))
+        scores = np.round(found[near] @ found[q], 6)
+        best |= {(f"P{q:03d}", f"P{near[i]:03d}", scores[i]) for i in np.lexsort((near, -scores))[:5]}
+    assert best <= {(r.query_id, r.product_id, r.score) for r in hits.collect()}
+    assert "explode" not in hits._jdf.queryExecution().toString()
