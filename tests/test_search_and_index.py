@@ -167,3 +167,15 @@ def test_cell_search_stores_each_query_once_and_finds_the_best_of_its_cells(spar
         best |= {(f"P{q:03d}", f"P{near[i]:03d}", scores[i]) for i in np.lexsort((near, -scores))[:5]}
     assert best <= {(r.query_id, r.product_id, r.score) for r in hits.collect()}
     assert "explode" not in hits._jdf.queryExecution().toString()
+
+
+def test_taste_vectors_are_searched_where_they_were_summed(spark):
+    from vitrine.operators.search import n_query_blocks
+    from vitrine.operators.vectors import taste_vectors
+    attached = spark.createDataFrame([("U1", 0, 1, 2, [1.0, 0.0]), ("U2", 0, 1, 1, [0.0, 1.0])],
+                                     "user_id string, window_start long, window_end long, view_count long, vector array<float>")
+    items = spark.createDataFrame([("P1", [1.0, 0.0]), ("P2", [0.6, 0.8])], "product_id string, vector array<double>")
+    keys, many = ["user_id", "window_start", "window_end"], 1_000_000
+    hits = exact_top_k(taste_vectors(attached, parts=n_query_blocks(spark, many)), items, 1, q_id=keys, i_id="product_id", q_cols=keys,
+                       i_cols=["product_id"], tie=[F.col("product_id")], q_vec="taste", n_queries=many, rank=False)
+    assert hits._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
