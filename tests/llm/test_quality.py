@@ -59,3 +59,13 @@ def test_every_trusted_document_is_learned_from(spark):
     model = quality.fit_quality(docs, docs.filter("doc_id < 20"))
     found = {r.doc_id: r.quality for r in quality.judge_quality(docs, model).collect()}
     assert min(found[i] for i in range(20)) > max(found[i] for i in range(20, 40))
+
+
+def test_texts_stay_where_they_are_when_trusted_documents_are_picked(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "four five")], "doc_id long, text string")
+    picked = quality._trusted_buckets(docs, spark.createDataFrame([(2,)], "doc_id long"))
+    assert [(r.doc_id, len(r.buckets)) for r in picked.collect()] == [(2, 4)]  # two words, each alone and with what follows
+    plan = picked._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().head()
+    assert "text" not in plan.left().output().mkString(" ")

@@ -50,6 +50,12 @@ def _weights(good: list[int], all_: list[int]) -> list[float]:
     return [math.log((g + 1) / (n + 1)) + shift if n else 0.0 for g, n in zip(good, all_, strict=True)]
 
 
+def _trusted_buckets(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``doc_id`` and buckets of the documents in ``trusted``, distinct ids. Buckets are smaller to move than texts."""
+    rows = _hashes(docs, "doc_id").select("doc_id", _buckets().cast("array<short>").alias("buckets"))
+    return rows.join(trusted, "doc_id")  # a semi join would be done before the texts are hashed
+
+
 def fit_quality(docs: DataFrame, trusted: DataFrame, lost: float = 0.01) -> QualityModel:
     """Learn how words of trusted documents differ from those of all documents.
 
@@ -60,10 +66,10 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, lost: float = 0.01) -> Qual
     reach. For that, each half of them is scored by what the other half teaches,
     as documents score higher where their own words were counted.
     """
-    trusted = trusted.filter("doc_id is not null").select("doc_id").distinct()
+    # Stored, as Spark then knows how few they are and leaves the documents where they lie.
+    trusted = staged(trusted.filter("doc_id is not null").select("doc_id").distinct(), "trusted-ids")
     half = F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(2)).cast("int")
-    known = staged(_hashes(docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi"), "doc_id").select(
-        half.alias("half"), _buckets().cast("array<int>").alias("buckets")), "trusted-texts")
+    known = staged(_trusted_buckets(docs, trusted).select(half.alias("half"), "buckets"), "trusted-texts")
     all_, good = [0] * BUCKETS, ([0] * BUCKETS, [0] * BUCKETS)
     for r in _hashes(docs).select(F.explode(_buckets()).alias("bucket")).groupBy("bucket").count().collect():
         all_[r["bucket"]] = r["count"]
