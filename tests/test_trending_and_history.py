@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
@@ -36,6 +38,20 @@ def test_blocks_cover_each_hour_of_a_period_once(spark, hours):
         assert covered == list(range(row.hour - hours, row.hour)) and len(row.blocks) <= 2 * hours.bit_length()
 
 
+@pytest.mark.parametrize("hours", [2, 24, 168])
+def test_only_products_that_can_be_on_a_board_are_counted_for_it(spark, hours):
+    rng = random.Random(hours)
+    views = [(rng.randrange(400), f"often{i}") for i in range(15) for _ in range(4000)] + [
+        (rng.randrange(400), f"rarely{i}") for i in range(300) for _ in range(3)]
+    totals = trending.hourly_totals(spark.createDataFrame([(h * trending.HOUR_MS, p, "u") for h, p in views], "t long, product_id string, user_id string"))
+    ends = spark.createDataFrame([(h,) for h in range(200, 260, 7)], "hour long")
+    assert {r.product_id[:5] for r in trending._contenders(totals, ends, hours, 10).collect()} == {"often"}
+    found = {(r.hour, r["rank"]): (-r.view_count, r.product_id) for r in trending.trending_boards(totals, ends, hours).collect()}
+    for end in range(200, 260, 7):
+        counts = Counter(p for h, p in views if end - hours <= h < end)
+        assert [found[end, i + 1] for i in range(10)] == sorted((-n, p) for p, n in counts.items())[:10]
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_history_matches_reference_sql_and_the_current_catalog(spark, request, folder):
     tables = request.getfixturevalue(folder)
