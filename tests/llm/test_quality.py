@@ -69,3 +69,10 @@ def test_texts_stay_where_they_are_when_trusted_documents_are_picked(spark):
     while plan.nodeName() != "Join":
         plan = plan.children().head()
     assert "text" not in plan.left().output().mkString(" ")
+
+
+def test_other_documents_are_left_out_before_the_join(spark):
+    docs = spark.range(5000).selectExpr("id as doc_id", "'a b' as text").union(spark.createDataFrame([(None, "a")], "doc_id long, text string"))
+    trusted = spark.range(0, 6000, 50).selectExpr("id as doc_id")
+    found = {r.doc_id for r in quality._marked(docs, trusted).collect()}
+    assert set(range(0, 5000, 50)) <= found and len(found) < 110

@@ -13,6 +13,7 @@ from vitrine.session import staged
 
 BUCKETS = 10_000  # of hashed single words and pairs
 GRID = 10_000  # scores are compared in steps of one part in so many
+MARKS = 1 << 25  # bits that mark trusted documents, 4 MB in all
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 
@@ -50,9 +51,23 @@ def _weights(good: list[int], all_: list[int]) -> list[float]:
     return [math.log((g + 1) / (n + 1)) + shift if n else 0.0 for g, n in zip(good, all_, strict=True)]
 
 
+def _marked(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The documents in ``trusted``, and the few others that share a bit with one of them."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    marks = trusted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("marks"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return docs.join(F.broadcast(marks), F.bitmap_bucket_number(place) == F.col("part")).filter(
+        F.getbit(byte, (bit % 8).cast("int")) == 1).select("doc_id", "text")
+
+
 def _trusted_buckets(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``doc_id`` and buckets of the documents in ``trusted``, distinct ids. Buckets are smaller to move than texts."""
-    rows = _hashes(docs, "doc_id").select("doc_id", _buckets().cast("array<short>").alias("buckets"))
+    """``doc_id`` and buckets of the documents in ``trusted``, distinct ids.
+
+    Other documents are left out before the join, and buckets are smaller to move than texts.
+    """
+    rows = _hashes(_marked(docs, trusted), "doc_id").select("doc_id", _buckets().cast("array<short>").alias("buckets"))
     return rows.join(trusted, "doc_id")  # a semi join would be done before the texts are hashed
 
 
