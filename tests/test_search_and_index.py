@@ -179,3 +179,13 @@ def test_taste_vectors_are_searched_where_they_were_summed(spark):
     hits = exact_top_k(taste_vectors(attached, parts=n_query_blocks(spark, many)), items, 1, q_id=keys, i_id="product_id", q_cols=keys,
                        i_cols=["product_id"], tie=[F.col("product_id")], q_vec="taste", n_queries=many, rank=False)
     assert hits._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_hits_of_a_query_can_stay_in_one_row(spark):
+    rows = [(i, f"p{i}", [float(i % 7), float(i % 3)]) for i in range(40)]
+    table = spark.createDataFrame(rows, "query_id long, product_id string, vector array<double>")
+    search = lambda **how: exact_top_k(table.drop("product_id"), table.drop("query_id"), 5, q_id="query_id", i_id="product_id", q_cols=["query_id"],
+                                       i_cols=["product_id"], tie=[F.col("product_id")], rank=False, **how).collect()
+    single, lists = search(), search(lists=True)
+    assert len(lists) == len({r.query_id for r in lists}) == 40
+    assert sorted((r.query_id, p, s) for r in lists for p, s in zip(r.product_id, r.score, strict=True)) == sorted(map(tuple, single))
