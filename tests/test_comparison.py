@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 import numpy as np
 import pytest
 
+from vitrine.operators import comparison
 from vitrine.operators import events as E
 from vitrine.plans import serving, views
 from vitrine.sources.tables import read_table
@@ -71,6 +72,16 @@ def test_scores_match_plain_python(spark, sf0001):
     assert len(later) == 12 and not any(r.n_users or r.recall or r.n_products for r in later)
 
 
+def test_lists_by_company_come_from_window_counts(spark):
+    # Made-up views: "all" is in every window, so it leads to whatever others viewed.
+    rows = [(user, 0, p, 1) for user, seen in {"a": "xy", "b": "xz", "c": "w"}.items() for p in ("all", *seen)]
+    counts = spark.createDataFrame(rows, "user_id string, window_start long, product_id string, view_count long")
+    found = comparison.by_company(counts.select("user_id", "product_id"), counts, 2).collect()
+    # For c, "x" shares two windows with "all", and "y" and "z" one each.
+    assert {(r.user_id, r.rank, r.product_id) for r in found} == {
+        ("a", 1, "z"), ("a", 2, "w"), ("b", 1, "y"), ("b", 2, "w"), ("c", 1, "x"), ("c", 2, "y")}
+
+
 @pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
 def test_chances_are_calibrated_and_tell_more_than_the_average(spark, request, folder):
     tables = request.getfixturevalue(folder)
